@@ -31,11 +31,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
+# Marker for a quoted empty field while reading. The CSV reader turns both an empty unquoted
+# field and "" into null unless the two are told apart; the marker keeps "" as empty text.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Headered CSV files with a given schema (types are inferred only when none is given)."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST")
+    """Headered CSV files with a given schema (types are inferred only when none is given).
+
+    An empty unquoted field reads as null and a quoted empty field ("") as empty text.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARK)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
