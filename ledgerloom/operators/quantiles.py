@@ -20,13 +20,21 @@ _B = "__qb"
 
 
 def _bucket_of(v: Column, bounds: list) -> Column:
+    """Bucket 2i holds values strictly between bounds[i-1] and bounds[i]; 2i+1 holds bounds[i] itself.
+
+    Values above the last bound go to bucket 2 * len(bounds).
+    """
+
     def search(lo: int, hi: int) -> Column:
+        # Index of the first bound >= v among bounds[lo:hi], or hi when there is none.
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
         return F.when(v <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
 
-    return search(0, len(bounds))
+    idx = search(0, len(bounds))
+    at_bound = F.element_at(F.array(*[F.lit(b) for b in bounds]), F.least(idx, F.lit(len(bounds) - 1)) + 1)
+    return F.when((idx < len(bounds)) & (v == at_bound), idx * 2 + 1).otherwise(idx * 2)
 
 
 def _kth_smallest(values: DataFrame, ranks: Sequence[int], buckets: int, fetch_limit: int) -> dict[int, object]:
@@ -45,23 +53,21 @@ def _kth_smallest(values: DataFrame, ranks: Sequence[int], buckets: int, fetch_l
                 out[k] = vals[k - base]
             continue
         probs = [i / buckets for i in range(1, buckets)]
-        row = subset.agg(
-            F.percentile_approx(_V, probs, 10000).alias("b"), F.min(_V).alias("lo"), F.max(_V).alias("hi")
-        ).collect()[0]
-        if row["lo"] == row["hi"]:
-            for k in wanted:
-                out[k] = row["lo"]
-            continue
-        # The minimum is always a boundary, so every round splits off at least one value.
-        bounds = sorted(set(row["b"] or []) | {row["lo"]})
+        row = subset.agg(F.percentile_approx(_V, probs, 10000).alias("b")).collect()[0]
+        bounds = sorted(set(row["b"] or []))
         counts = {r[0]: r[1] for r in subset.groupBy(_bucket_of(F.col(_V), bounds).alias(_B)).count().collect()}
         start = base
-        for b in range(len(bounds) + 1):
+        for b in range(2 * len(bounds) + 1):
             n = counts.get(b, 0)
             ks = [k for k in wanted if start <= k < start + n]
-            if ks:
-                lo = F.lit(True) if b == 0 else (F.col(_V) > F.lit(bounds[b - 1]))
-                hi = F.lit(True) if b == len(bounds) else (F.col(_V) <= F.lit(bounds[b]))
+            if ks and b % 2 == 1:
+                # Every value in this bucket equals one bound.
+                for k in ks:
+                    out[k] = bounds[b // 2]
+            elif ks:
+                i = b // 2
+                lo = F.lit(True) if i == 0 else (F.col(_V) > F.lit(bounds[i - 1]))
+                hi = F.lit(True) if i == len(bounds) else (F.col(_V) < F.lit(bounds[i]))
                 pending.append((cond & lo & hi, start, n, ks))
             start += n
     return out

@@ -24,7 +24,7 @@ from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
 from ledgerloom.plans.staging import stage_customers, stage_orders, stage_products, stage_stores
 from ledgerloom.plans.star import Sources, read_sources
 from ledgerloom.session import path_exists, work_dir
-from ledgerloom.sources.layers import table_location
+from ledgerloom.sources.layers import read_table, table_location
 from ledgerloom.sources.tables import read_source
 
 PIPELINE = "retail_warehouse_load"
@@ -48,8 +48,8 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str
     return int(obs.get["rows"])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _read_or_none(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    return read_table(spark, root, table) if path_exists(spark, table_location(root, table)) else None
 
 
 def audit_status(input_count: int, output_count: int, rejected_count: int) -> str:
@@ -70,10 +70,9 @@ def run_warehouse(
     _write(stage_customers(src.customers, run_ts), loc("stg_customers"))
     _write(stage_products(src.products, run_ts), loc("stg_products"))
     _write(stage_stores(src.stores, run_ts), loc("stg_stores"))
-    stg_orders = spark.read.parquet(loc("stg_orders"))
-    stg_customers = spark.read.parquet(loc("stg_customers"))
-    stg_products = spark.read.parquet(loc("stg_products"))
-    stg_stores = spark.read.parquet(loc("stg_stores"))
+    stg_orders, stg_customers, stg_products, stg_stores = (
+        read_table(spark, root, t) for t in ("stg_orders", "stg_customers", "stg_products", "stg_stores")
+    )
     n_staged_entities = stg_customers.count() + stg_products.count() + stg_stores.count()
 
     # Quarantine against the staged lookups.
@@ -88,10 +87,10 @@ def run_warehouse(
     n_dims += _write(dim_product_scd1(stg_products), loc("dim_product"))
     n_dims += _write(dim_store_insert(stg_stores, run_ts), loc("dim_store"))
     _write(dim_date(stg_orders), loc("dim_date"))
-    dc, dp, ds = (spark.read.parquet(loc(t)) for t in ("dim_customer", "dim_product", "dim_store"))
+    dc, dp, ds = (read_table(spark, root, t) for t in ("dim_customer", "dim_product", "dim_store"))
 
     # Fact: insert only orders not loaded before; keys continue above the stored maximum.
-    loaded = _read_or_none(spark, loc("fct_sales"))
+    loaded = _read_or_none(spark, root, "fct_sales")
     start = 1
     if loaded is not None:
         start = (loaded.agg(F.max("sales_key")).collect()[0][0] or 0) + 1
@@ -114,7 +113,7 @@ def run_warehouse(
 def append_audit(spark: SparkSession, root: str, pipeline: str, run_ts: datetime, layers: list[tuple]) -> None:
     """Append one audit row per layer, after the layer writes; ids continue the stored maximum."""
     path = table_location(root, "pipeline_audit")
-    existing = _read_or_none(spark, path)
+    existing = _read_or_none(spark, root, "pipeline_audit")
     start = 1 if existing is None else (existing.agg(F.max("audit_id")).collect()[0][0] or 0) + 1
     rows = [
         (start + i, pipeline, layer, i_n, o_n, r_n, audit_status(i_n, o_n, r_n), run_ts, comment)
@@ -126,7 +125,7 @@ def append_audit(spark: SparkSession, root: str, pipeline: str, run_ts: datetime
 def table_counts(spark: SparkSession, root: str, tables: list[str] = WRITTEN_TABLES) -> DataFrame:
     """(table_name, record_count) of written tables, counted from the files."""
     parts = [
-        spark.read.parquet(table_location(root, t)).agg(F.count(F.lit(1)).cast("bigint").alias("record_count"))
+        read_table(spark, root, t).agg(F.count(F.lit(1)).cast("bigint").alias("record_count"))
         .select(F.lit(t).alias("table_name"), "record_count")
         for t in tables
     ]
@@ -148,7 +147,7 @@ def audit_run_job(spark: SparkSession, source_dir: str, root: str | None = None,
     """The audit rows one load appends, read back from the audit table."""
     root = root or work_dir(spark, "warehouse")
     run_warehouse(spark, read_sources(spark, source_dir), root, run_ts)
-    audit = spark.read.parquet(table_location(root, "pipeline_audit"))
+    audit = read_table(spark, root, "pipeline_audit")
     return audit.where(F.col("execution_time") == F.lit(run_ts).cast("timestamp_ntz")).select(
         "layer_name", "input_count", "output_count", "rejected_count", "status", "execution_time"
     )

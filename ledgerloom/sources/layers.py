@@ -74,3 +74,11 @@ def create_layers(spark: SparkSession, root: str, replace: bool = False, prefix:
             )
             rows.append((layer, table, "replaced" if exists else "created", table_location(root, table)))
     return spark.createDataFrame(rows, "layer string, table_name string, action string, location string")
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A warehouse table read with its declared schema, so an empty table still has its columns."""
+    for tables in LAYER_TABLES.values():
+        if table in tables:
+            return spark.read.schema(tables[table]).parquet(table_location(root, table))
+    raise KeyError(table)
