@@ -37,7 +37,7 @@ REASONS = (
 def _known(df: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: the row's ``id_col`` is non-null and present in ``ids``."""
     present = ids.select(F.col(id_col).alias(f"__{flag}")).where(F.col(f"__{flag}").isNotNull()).distinct()
-    joined = df.join(present, df[id_col] == present[f"__{flag}"], "left")
+    joined = df.join(present, F.col(id_col) == F.col(f"__{flag}"), "left")
     return joined.withColumn(flag, F.col(f"__{flag}").isNotNull()).drop(f"__{flag}")
 
 
