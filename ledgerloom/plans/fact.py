@@ -63,10 +63,17 @@ def load_fact(
     dim_store: DataFrame,
     loaded: DataFrame | None = None,
     start_key: int = 1,
+    with_sales_key: bool = True,
 ) -> DataFrame:
-    """Fact rows for valid orders not already in ``loaded``; new sales keys start at ``start_key``."""
+    """Fact rows for valid orders not already in ``loaded``; new sales keys start at ``start_key``.
+
+    Reports that never read ``sales_key`` pass ``with_sales_key=False`` and skip numbering.
+    """
     chosen = choose_order_rows(valid)
     if loaded is not None:
         chosen = chosen.join(loaded.select("order_id"), "order_id", "left_anti")
-    rows = resolve_keys(chosen, dim_customer, dim_product, dim_store).persist()
+    rows = resolve_keys(chosen, dim_customer, dim_product, dim_store)
+    if not with_sales_key:
+        return rows.select(*FACT_COLUMNS[1:])
+    rows = rows.persist()
     return assign_dense_keys(rows, "sales_key", ["order_id"], start=start_key).select(*FACT_COLUMNS)

@@ -42,11 +42,10 @@ def _known(df: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
 
 
 def rejection_reason() -> Column:
-    """The first failing rule for a row carrying the three ``*_known`` flags, null when all pass."""
-    qty = parse_whole_number(F.col("quantity"))
-    amt = parse_amount(F.col("amount"))
+    """The first failing rule for a row carrying parsed values and the three ``*_known`` flags; null when all pass."""
+    qty, amt = F.col("quantity_parsed"), F.col("amount_parsed")
     return (
-        F.when(parse_date(F.col("order_date")).isNull(), REASONS[0])
+        F.when(F.col("order_date_parsed").isNull(), REASONS[0])
         .when(qty.isNull() | (qty <= 0), REASONS[1])
         .when(~F.col("customer_known"), REASONS[2])
         .when(~F.col("product_known"), REASONS[3])
@@ -58,13 +57,20 @@ def rejection_reason() -> Column:
 def classify_orders(
     staged: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, dedupe: bool = True
 ) -> DataFrame:
-    """Distinct staged rows with ``rejection_reason`` (null for valid rows).
+    """Distinct staged rows with parsed values and ``rejection_reason`` (null for valid rows).
 
+    Rows are hash-partitioned by order_id once: the whole-row dedupe groups within those
+    partitions and the fact load's per-order choice reuses them, so neither shuffles again.
     Streams pass ``dedupe=False`` and remove repeats with watermarked state instead.
     """
     rows = staged.drop("processed_at")
     if dedupe:
-        rows = rows.distinct()
+        rows = rows.repartition("order_id").distinct()
+    rows = rows.withColumns({
+        "order_date_parsed": parse_date(F.col("order_date")),
+        "quantity_parsed": parse_whole_number(F.col("quantity")),
+        "amount_parsed": parse_amount(F.col("amount")),
+    })
     rows = _known(rows, customers, "customer_id", "customer_known")
     rows = _known(rows, products, "product_id", "product_known")
     rows = _known(rows, stores, "store_id", "store_known")
@@ -76,13 +82,6 @@ def classify_orders(
 def split_valid_rejected(classified: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
     """(valid rows with parsed values, rejected rows with reason and ``rejected_at``)."""
     valid = classified.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
-    valid = valid.withColumns(
-        {
-            "order_date_parsed": parse_date(F.col("order_date")),
-            "quantity_parsed": parse_whole_number(F.col("quantity")),
-            "amount_parsed": parse_amount(F.col("amount")),
-        }
-    )
     rejected = classified.where(F.col("rejection_reason").isNotNull()).select(
         *REJECTED_COLUMNS, "rejection_reason", F.lit(run_ts).cast("timestamp_ntz").alias("rejected_at")
     )

@@ -259,7 +259,7 @@ def customer_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_detail_job(spark: SparkSession, source_dir: str, view_name: str = "vw_sales_detail") -> DataFrame:
     """The star view, also registered as a temporary view named ``view_name``."""
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, with_sales_key=True)
     view = sales_detail(s.fact, s.dim_customer, s.dim_product, s.dim_store, s.dim_date)
     view.createOrReplaceTempView(view_name)
     return view

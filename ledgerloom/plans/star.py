@@ -1,8 +1,8 @@
 """The star schema computed from the four source extracts in one session.
 
-``build_star`` wires staging -> quarantine -> dimensions -> fact as one lazy plan. Frames that
-several outputs reuse are persisted (memory, spilling to disk), so each is computed once; on
-executor loss Spark recomputes the lost blocks from lineage.
+``build_star`` wires staging -> quarantine -> dimensions -> fact as one lazy plan. The
+dimensions, which the fact and the reports both read, are persisted (memory, spilling to
+disk) so each is computed once; on executor loss Spark recomputes lost blocks from lineage.
 """
 
 from __future__ import annotations
@@ -58,16 +58,19 @@ def build_dimensions(src: Sources, run_ts: datetime) -> tuple[DataFrame, DataFra
     return dim_customer_scd2(sc).persist(), dim_product_scd1(sp).persist(), dim_store_insert(ss, run_ts).persist()
 
 
-def build_star(src: Sources, run_ts: datetime = DEFAULT_RUN_TS) -> Star:
+def build_star(src: Sources, run_ts: datetime = DEFAULT_RUN_TS, with_sales_key: bool = True) -> Star:
+    """Every layer of one load as DataFrames. Dimensions, read by the fact and the reports, are persisted."""
     so = stage_orders(src.orders, run_ts)
     sc, sp, ss = (stage_customers(src.customers, run_ts), stage_products(src.products, run_ts),
                   stage_stores(src.stores, run_ts))
-    classified = classify_orders(so, src.customers, src.products, src.stores).persist()
+    classified = classify_orders(so, src.customers, src.products, src.stores)
     valid, rejected = split_valid_rejected(classified, run_ts)
     dc, dp, ds = dim_customer_scd2(sc).persist(), dim_product_scd1(sp).persist(), dim_store_insert(ss, run_ts).persist()
-    fact = load_fact(valid, dc, dp, ds).persist()
+    fact = load_fact(valid, dc, dp, ds, with_sales_key=with_sales_key)
     return Star(so, sc, sp, ss, valid, rejected, dc, dp, ds, dim_date(src.orders), fact)
 
 
-def star_from(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> Star:
-    return build_star(read_sources(spark, source_dir), run_ts)
+def star_from(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS,
+              with_sales_key: bool = False) -> Star:
+    """The star for reports: by default without sales keys, which no report reads."""
+    return build_star(read_sources(spark, source_dir), run_ts, with_sales_key)

@@ -227,7 +227,7 @@ def load_fact_priced_job(spark: SparkSession, source_dir: str, target: str | Non
     """Build the line-grain fact and append it to ``fact_sales`` under ``target``; return the appended rows."""
     from ledgerloom.plans.star import build_star
 
-    s = build_star(read_sources(spark, source_dir), run_ts)
+    s = build_star(read_sources(spark, source_dir), run_ts, with_sales_key=False)
     out = load_fact_priced(read_source(spark, source_dir, "order_lines"), s.fact, s.dim_product, run_ts)
     target = target or work_dir(spark, "fact_sales")
     path = os.path.join(target, "fact_sales")
