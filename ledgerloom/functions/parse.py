@@ -60,8 +60,11 @@ def parse_amount(c: Column) -> Column:
     return parse_plain_decimal(c, "decimal(14,2)", signed=True)
 
 
-def parse_whole_number(c: Column) -> Column:
-    """Integer from a trimmed unsigned plain decimal equal to a whole number (``'2.0'`` is 2), else null."""
+def parse_whole_number(c: Column, signed: bool = False) -> Column:
+    """Integer from a trimmed plain decimal equal to a whole number (``'2.0'`` is 2), else null.
+
+    Unsigned by default, as order quantities are written; ``signed`` also accepts a leading minus.
+    """
     t = trim_ws(c)
-    d = F.when(t.rlike(UNSIGNED_DECIMAL), t.try_cast("decimal(38,10)"))
+    d = F.when(t.rlike(SIGNED_DECIMAL if signed else UNSIGNED_DECIMAL), t.try_cast("decimal(38,10)"))
     return F.when(d == F.floor(d), d.try_cast("int"))

@@ -37,34 +37,37 @@ def assign_dense_keys(
     order: Sequence[str],
     start: int = 1,
     buckets: int | None = None,
+    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key_name`` numbering rows ``start, start+1, ...`` in ``order`` (ascending, nulls first).
 
     ``order`` must identify rows uniquely and its first column must be numeric, a date or a
-    timestamp. The input is read three times (quantiles, counts, numbering); persist it when it
-    is expensive to recompute.
+    timestamp. One aggregate returns the row count and the bucket boundaries together. Inputs
+    of at most ``single_task_rows`` rows (a checked bound) are numbered in one task; larger
+    ones are counted per bucket and numbered bucket by bucket. The input is read two or three
+    times; persist it when it is expensive to recompute.
     """
     spark = df.sparkSession
     lead = F.col(order[0])
     if buckets is None:
         buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds: list = []
-    if probs:
-        row = df.agg(F.percentile_approx(lead, probs, 10000).alias("b")).collect()[0]
-        bounds = sorted(set(v for v in (row["b"] or []) if v is not None))
+    probs = [i / buckets for i in range(1, buckets)] or [0.5]
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(lead, probs, 10000).alias("b")).collect()[0]
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    if row["n"] <= single_task_rows:
+        w = Window.orderBy(*ordering)
+        return df.withColumn(key_name, F.row_number().over(w) + F.lit(start - 1).cast("bigint"))
+    bounds = sorted(set(v for v in (row["b"] or []) if v is not None)) if buckets > 1 else []
     bucket = _bucket_expr(lead, bounds)
     counts = {r[0]: r[1] for r in df.groupBy(bucket.alias(_BUCKET)).count().collect()}
     offsets, running = {}, start - 1
     for b in sorted(counts):
         offsets[b] = running
         running += counts[b]
-    if not offsets:
-        return df.withColumn(key_name, F.lit(None).cast("bigint")).limit(0)
     # Offsets by bucket index (-1 for null leads) as a literal array: no join needed.
     idx = list(range(-1, len(bounds) + 1))
     offset_arr = F.array(*[F.lit(offsets.get(i, 0)).cast("bigint") for i in idx])
-    w = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy(_BUCKET).orderBy(*ordering)
     return (
         df.withColumn(_BUCKET, bucket)
         .withColumn(key_name, F.element_at(offset_arr, F.col(_BUCKET) + 2) + F.row_number().over(w))

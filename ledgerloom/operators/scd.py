@@ -27,7 +27,8 @@ def scd2_versions(staged: DataFrame, key: str, attrs: Sequence[str], ts: str) ->
     attribute (null equals null) is no change and is dropped. Columns: key, attrs,
     effective_from, effective_to (null for the last version), is_current.
     """
-    rows = staged.select(key, *attrs, ts).distinct()
+    # One shuffle by key serves every window below; exact repeats collapse in the first one.
+    rows = staged.select(key, *attrs, ts).repartition(key)
     rows = top_row_per_key(rows, [key, ts], [F.col(a).desc_nulls_last() for a in attrs])
     w = Window.partitionBy(key).orderBy(F.col(ts).asc())
     same_as_prev = F.lit(True)
@@ -48,14 +49,14 @@ def scd1_latest(staged: DataFrame, key: str, attrs: Sequence[str], ts: str) -> D
 
     Ties on ``ts`` go to the greatest attribute tuple, nulls lowest.
     """
-    rows = staged.select(key, *attrs, ts).distinct()
+    rows = staged.select(key, *attrs, ts)
     ordering = [F.col(ts).desc()] + [F.col(a).desc_nulls_last() for a in attrs]
     return top_row_per_key(rows, [key], ordering).select(key, *attrs)
 
 
 def first_version(staged: DataFrame, key: str, attrs: Sequence[str], ts: str) -> DataFrame:
     """Insert-only: one row per key with its earliest version; ties to the smallest tuple, nulls lowest."""
-    rows = staged.select(key, *attrs, ts).distinct()
+    rows = staged.select(key, *attrs, ts)
     ordering = [F.col(ts).asc()] + [F.col(a).asc_nulls_first() for a in attrs]
     return top_row_per_key(rows, [key], ordering).select(key, *attrs)
 

@@ -208,7 +208,7 @@ def key_skew_job(spark: SparkSession, source_dir: str, threshold: float = 0.8) -
 
 def uncastable_values(orders: DataFrame) -> DataFrame:
     """(order_id, updated_at, column_name, raw_value) for quantity or amount values that are null or do not convert."""
-    qty_bad = parse_whole_number(F.col("quantity")).isNull()
+    qty_bad = parse_whole_number(F.col("quantity"), signed=True).isNull()
     amt_ok = trim_ws(F.col("amount")).rlike(MONEY_DECIMAL) & parse_amount(F.col("amount")).isNotNull()
     amt_bad = ~F.coalesce(amt_ok, F.lit(False))
     probs = F.filter(F.array(

@@ -10,13 +10,13 @@ from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.operators.quantiles import exact_quantiles
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 16])
-def test_dense_keys_follow_the_order_without_gaps(spark, buckets):
+@pytest.mark.parametrize("buckets,limit", [(1, 0), (3, 0), (16, 0), (8, 10_000)])
+def test_dense_keys_follow_the_order_without_gaps(spark, buckets, limit):
     rnd = random.Random(buckets)
     # A third of the rows share one leading value, and some leading values are null.
     rows = [(rnd.choice([7, 7, 7, None, rnd.randint(0, 50)]), i) for i in range(600)]
     df = spark.createDataFrame(rows, "a int, b int").repartition(5)
-    got = assign_dense_keys(df, "k", ["a", "b"], start=10, buckets=buckets).collect()
+    got = assign_dense_keys(df, "k", ["a", "b"], start=10, buckets=buckets, single_task_rows=limit).collect()
     expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
     by_row = {(r["a"], r["b"]): r["k"] for r in got}
     assert [by_row[r] for r in expected] == list(range(10, 10 + len(rows)))
