@@ -1,8 +1,8 @@
 """Quarantine: split staged orders into valid and rejected rows, one reason per rejected row.
 
 Rules run in a fixed order and the first failure is the reason. Reference checks join the
-orders to the ids of each source as existence tests, so a customer with several versions never
-repeats an order.
+orders to the distinct ids of each source, so a customer with several versions never repeats an
+order.
 """
 
 from __future__ import annotations
@@ -33,17 +33,16 @@ REASONS = (
 )
 
 
-_OUTER = "__order"
+def _known(df: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFrame:
+    """Add boolean ``flag``: the row's ``id_col`` is non-null and present in ``ids``.
 
-
-def _known(ids: DataFrame, id_col: str) -> Column:
-    """True when the outer row's ``id_col`` is non-null and occurs in ``ids``.
-
-    A correlated EXISTS, planned as an existence join: the lookup needs no distinct pass, and
-    it is broadcast only when its measured size allows (a sort-merge existence join otherwise).
+    The lookup is reduced to its distinct ids first (a customer with several versions must not
+    repeat an order); adaptive execution broadcasts that id set when its measured size allows
+    and shuffles it otherwise.
     """
-    inner = ids.select(F.col(id_col).alias("__id"))
-    return inner.where(F.col("__id") == F.col(f"{_OUTER}.{id_col}").outer()).exists()
+    present = ids.select(F.col(id_col).alias(f"__{flag}")).where(F.col(f"__{flag}").isNotNull()).distinct()
+    joined = df.join(present, F.col(id_col) == F.col(f"__{flag}"), "left")
+    return joined.withColumn(flag, F.col(f"__{flag}").isNotNull()).drop(f"__{flag}")
 
 
 def rejection_reason() -> Column:
@@ -76,11 +75,9 @@ def classify_orders(
         "quantity_parsed": parse_whole_number(F.col("quantity")),
         "amount_parsed": parse_amount(F.col("amount")),
     })
-    rows = rows.alias(_OUTER).withColumns({
-        "customer_known": _known(customers, "customer_id"),
-        "product_known": _known(products, "product_id"),
-        "store_known": _known(stores, "store_id"),
-    })
+    rows = _known(rows, customers, "customer_id", "customer_known")
+    rows = _known(rows, products, "product_id", "product_known")
+    rows = _known(rows, stores, "store_id", "store_known")
     return rows.withColumn("rejection_reason", rejection_reason()).drop(
         "customer_known", "product_known", "store_known"
     )

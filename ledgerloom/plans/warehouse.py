@@ -67,20 +67,25 @@ def run_warehouse(
 
     # Stage: every source row, cleaned and stamped.
     n_source = _write(stage_orders(src.orders, run_ts), loc("stg_orders"))
-    _write(stage_customers(src.customers, run_ts), loc("stg_customers"))
-    _write(stage_products(src.products, run_ts), loc("stg_products"))
-    _write(stage_stores(src.stores, run_ts), loc("stg_stores"))
+    n_staged_entities = (
+        _write(stage_customers(src.customers, run_ts), loc("stg_customers"))
+        + _write(stage_products(src.products, run_ts), loc("stg_products"))
+        + _write(stage_stores(src.stores, run_ts), loc("stg_stores"))
+    )
     stg_orders, stg_customers, stg_products, stg_stores = (
         read_table(spark, root, t) for t in ("stg_orders", "stg_customers", "stg_products", "stg_stores")
     )
-    n_staged_entities = stg_customers.count() + stg_products.count() + stg_stores.count()
 
     # Quarantine against the staged lookups.
     classified = classify_orders(stg_orders, stg_customers, stg_products, stg_stores).persist()
+    # Count distinct and valid rows while the rejected rows are written: no extra pass.
+    split_obs = Observation()
+    observed = classified.observe(
+        split_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("rejection_reason").isNull()).alias("valid")
+    )
     valid, rejected = split_valid_rejected(classified, run_ts)
-    n_rejected = _write(rejected, loc("rejected_orders"))
-    n_distinct = classified.count()
-    n_valid = n_distinct - n_rejected
+    n_rejected = _write(split_valid_rejected(observed, run_ts)[1], loc("rejected_orders"))
+    n_distinct, n_valid = int(split_obs.get["rows"]), int(split_obs.get["valid"])
 
     # Dimensions, complete before the fact.
     n_dims = _write(dim_customer_scd2(stg_customers), loc("dim_customer"))
