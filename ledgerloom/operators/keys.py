@@ -73,3 +73,23 @@ def assign_dense_keys(
         .withColumn(key_name, F.element_at(offset_arr, F.col(_BUCKET) + 2) + F.row_number().over(w))
         .drop(_BUCKET)
     )
+
+
+def keep_or_assign_keys(
+    rows: DataFrame, existing: DataFrame | None, natural: Sequence[str], key_name: str,
+    order: Sequence[str] | None = None,
+) -> DataFrame:
+    """Surrogate keys that never change: rows already in ``existing`` keep their key, new rows
+    are numbered above the stored maximum in ``order`` (default: ``natural``).
+
+    ``natural`` identifies a member (or a member version) in both frames.
+    """
+    order = list(order or natural)
+    if existing is None:
+        return assign_dense_keys(rows, key_name, order)
+    known = existing.select(*natural, key_name)
+    start = (existing.agg(F.max(key_name)).collect()[0][0] or 0) + 1
+    matched = rows.join(known, list(natural), "left")
+    old = matched.where(F.col(key_name).isNotNull())
+    new = assign_dense_keys(matched.where(F.col(key_name).isNull()).drop(key_name), key_name, order, start=start)
+    return old.unionByName(new)

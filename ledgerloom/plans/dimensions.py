@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_date
-from ledgerloom.operators.keys import assign_dense_keys
+from ledgerloom.operators.keys import assign_dense_keys, keep_or_assign_keys
 from ledgerloom.operators.scd import first_version, scd1_latest, scd2_versions
 
 CUSTOMER_ATTRS = ["customer_name", "email", "city", "country"]
@@ -16,29 +16,44 @@ PRODUCT_ATTRS = ["product_name", "category", "brand", "price", "is_active"]
 STORE_ATTRS = ["store_name", "region", "city"]
 
 
-def dim_customer_scd2(stg_customers: DataFrame) -> DataFrame:
-    """Every real change of a customer becomes a version; keys follow (customer_id, effective_from)."""
+def dim_customer_scd2(stg_customers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Every real change of a customer becomes a version; keys follow (customer_id, effective_from).
+
+    With ``existing`` (the stored dimension), versions already stored keep their keys and
+    validity is rebuilt from the full history, so a late change closes the right interval.
+    """
     versions = scd2_versions(stg_customers, "customer_id", CUSTOMER_ATTRS, "updated_at").persist()
-    keyed = assign_dense_keys(versions, "customer_key", ["customer_id", "effective_from"])
+    keyed = keep_or_assign_keys(versions, existing, ["customer_id", "effective_from"], "customer_key")
     return keyed.select(
         "customer_key", "customer_id", *CUSTOMER_ATTRS, "effective_from", "effective_to", "is_current"
     )
 
 
-def dim_product_scd1(stg_products: DataFrame) -> DataFrame:
-    """One row per product with its latest attributes; keys follow product_id, so reruns keep them."""
+def dim_product_scd1(stg_products: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per product with its latest attributes (type 1); keys follow product_id and never change."""
     latest = scd1_latest(stg_products, "product_id", PRODUCT_ATTRS, "updated_at").persist()
-    return assign_dense_keys(latest, "product_key", ["product_id"]).select("product_key", "product_id", *PRODUCT_ATTRS)
+    return keep_or_assign_keys(latest, existing, ["product_id"], "product_key").select(
+        "product_key", "product_id", *PRODUCT_ATTRS
+    )
+
 
+def dim_store_insert(stg_stores: DataFrame, run_ts: datetime, existing: DataFrame | None = None) -> DataFrame:
+    """Each store enters once with its first version; later versions never change it.
 
-def dim_store_insert(stg_stores: DataFrame, run_ts: datetime) -> DataFrame:
-    """Each store enters once with its first version; later versions never change it."""
-    first = first_version(stg_stores, "store_id", STORE_ATTRS, "updated_at").persist()
-    return assign_dense_keys(first, "store_key", ["store_id"]).select(
+    With ``existing``, stored members stay exactly as they are and only new stores are added,
+    keyed above the stored maximum and stamped with this run's ``created_date``.
+    """
+    first = first_version(stg_stores, "store_id", STORE_ATTRS, "updated_at")
+    if existing is not None:
+        first = first.join(existing.select("store_id"), "store_id", "left_anti")
+    first = first.persist()
+    start = 1 if existing is None else (existing.agg(F.max("store_key")).collect()[0][0] or 0) + 1
+    added = assign_dense_keys(first, "store_key", ["store_id"], start=start).select(
         "store_key", "store_id", *STORE_ATTRS,
         F.lit(True).alias("is_active"),
         F.lit(run_ts).cast("timestamp_ntz").alias("created_date"),
     )
+    return added if existing is None else existing.select(*added.columns).unionByName(added)
 
 
 def date_key(d) -> F.Column:

@@ -23,7 +23,7 @@ from ledgerloom.plans.fact import FACT_COLUMNS, choose_order_rows, load_fact, re
 from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
 from ledgerloom.plans.staging import stage_customers, stage_orders, stage_products, stage_stores
 from ledgerloom.plans.star import Sources, read_sources
-from ledgerloom.session import path_exists, work_dir
+from ledgerloom.session import checkpoint_root, path_exists, work_dir
 from ledgerloom.sources.layers import read_table, table_location
 from ledgerloom.sources.tables import read_source
 
@@ -62,6 +62,7 @@ def run_warehouse(
     spark: SparkSession, src: Sources, root: str, run_ts: datetime = DEFAULT_RUN_TS, pipeline: str = PIPELINE
 ) -> DataFrame:
     """Load every layer under ``root`` and return (table_name, record_count) of the written tables."""
+    checkpoint_root(spark)
     def loc(t: str) -> str:
         return table_location(root, t)
 
@@ -87,11 +88,21 @@ def run_warehouse(
     n_rejected = _write(split_valid_rejected(observed, run_ts)[1], loc("rejected_orders"))
     n_distinct, n_valid = int(split_obs.get["rows"]), int(split_obs.get["valid"])
 
-    # Dimensions, complete before the fact.
-    n_dims = _write(dim_customer_scd2(stg_customers), loc("dim_customer"))
-    n_dims += _write(dim_product_scd1(stg_products), loc("dim_product"))
-    n_dims += _write(dim_store_insert(stg_stores, run_ts), loc("dim_store"))
-    _write(dim_date(stg_orders), loc("dim_date"))
+    # Dimensions, complete before the fact. Stored members keep their keys; a new table version
+    # is checkpointed (lineage cut) before it replaces the files it was computed from.
+    def replace(table: str, build) -> int:
+        existing = _read_or_none(spark, root, table)
+        new = build(existing)
+        return _write(new.checkpoint() if existing is not None else new, loc(table))
+
+    n_dims = replace("dim_customer", lambda old: dim_customer_scd2(stg_customers, old))
+    n_dims += replace("dim_product", lambda old: dim_product_scd1(stg_products, old))
+    n_dims += replace("dim_store", lambda old: dim_store_insert(stg_stores, run_ts, old))
+    old_dates = _read_or_none(spark, root, "dim_date")
+    dates = dim_date(stg_orders)
+    if old_dates is not None:
+        dates = old_dates.unionByName(dates.join(old_dates.select("date_key"), "date_key", "left_anti")).checkpoint()
+    _write(dates, loc("dim_date"))
     dc, dp, ds = (read_table(spark, root, t) for t in ("dim_customer", "dim_product", "dim_store"))
 
     # Fact: insert only orders not loaded before; keys continue above the stored maximum.

@@ -112,3 +112,23 @@ def test_empty_sources_load_nothing(spark, scratch):
     counts = {r["table_name"]: r["record_count"] for r in run_warehouse(spark, empty, scratch, RUN).collect()}
     assert counts["fct_sales"] == 0 and counts["rejected_orders"] == 0 and counts["dim_customer"] > 0
     assert read_table(spark, scratch, "fct_sales").where(F.col("order_id").isNotNull()).count() == 0
+
+
+def test_keys_survive_new_members_with_smaller_ids(spark, scratch):
+    src = rows.sources(spark)
+    late = Sources(src.orders, src.customers.where("customer_id <> 1"), src.products.where("product_id <> 10"),
+                   src.stores.where("store_id <> 100"))
+    run_warehouse(spark, late, scratch, RUN)
+    before = {t: {tuple(r[1:3]): r[0] for r in read_table(spark, scratch, t).select(k, n, n2).collect()}
+              for t, k, n, n2 in [("dim_customer", "customer_key", "customer_id", "effective_from"),
+                                  ("dim_product", "product_key", "product_id", "product_id"),
+                                  ("dim_store", "store_key", "store_id", "store_id")]}
+    run_warehouse(spark, src, scratch, RUN)
+    for t, k, n, n2 in [("dim_customer", "customer_key", "customer_id", "effective_from"),
+                        ("dim_product", "product_key", "product_id", "product_id"),
+                        ("dim_store", "store_key", "store_id", "store_id")]:
+        after = {tuple(r[1:3]): r[0] for r in read_table(spark, scratch, t).select(k, n, n2).collect()}
+        for member, key in before[t].items():
+            assert after[member] == key
+        assert sorted(after.values()) == list(range(1, len(after) + 1))
+        assert min(after[m] for m in after if m not in before[t]) > max(before[t].values())
