@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -266,8 +268,15 @@ def land_raw(df: DataFrame, run_ts) -> DataFrame:
     return df.select(*cols, F.lit(run_ts).cast("timestamp_ntz").alias("load_date"))
 
 
-def land_raw_orders_job(spark: SparkSession, source_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    return land_raw(_src(spark, source_dir, "src_orders"), run_ts)
+def land_raw_orders_job(spark: SparkSession, source_dir: str, target: str | None = None,
+                        run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Append the order extract, all text, to the landing table; return the rows this load appended."""
+    from ledgerloom.session import work_dir
+    from ledgerloom.sources.layers import save_table
+
+    path = os.path.join(target or work_dir(spark, "landing"), "src_orders_raw")
+    landed = save_table(land_raw(_src(spark, source_dir, "src_orders"), run_ts), path, mode="append")
+    return landed.where(F.col("load_date") == F.lit(run_ts).cast("timestamp_ntz"))
 
 
 # Lesson joins over the raw extracts.

@@ -7,14 +7,19 @@ Money sums stay decimal end to end.
 
 from __future__ import annotations
 
+import os
+
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.aggregate import ranked_top
+from ledgerloom.operators.rows import filter_status
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.star import star_from
+from ledgerloom.session import work_dir
+from ledgerloom.sources.layers import save_table
 from ledgerloom.sources.tables import read_source
 
 MONEY = "decimal(24,2)"
@@ -74,7 +79,7 @@ def completed_line_sales(fact: DataFrame, dim_customer: DataFrame, order_lines:
     Exact repeat lines count once; lines without a positive quantity or a unit price add nothing.
     """
     orders = (
-        fact.where(F.col("order_status") == "Completed")
+        filter_status(fact)
         .join(dim_customer.select("customer_key", F.col("country").alias("region")), "customer_key")
         .select("order_id", "region", month_of_key(F.col("date_key")).alias("sales_month"))
     )
@@ -106,7 +111,7 @@ def monthly_sales_by_region(fact: DataFrame, dim_customer: DataFrame, order_line
 def monthly_sales_list_price(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Completed sales valued at catalog price; a group whose prices are all null sums to null."""
     return (
-        fact.where(F.col("order_status") == "Completed")
+        filter_status(fact)
         .join(dim_product.select("product_key", "price"), "product_key")
         .join(dim_customer.select("customer_key", F.col("country").alias("region")), "customer_key")
         .groupBy(month_of_key(F.col("date_key")).alias("sales_month"), "region")
@@ -237,9 +242,12 @@ def sales_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_by_month(s.fact, s.dim_date)
 
 
-def monthly_sales_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_sales_summary_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Compute the summary and save it as the ``monthly_sales_summary`` table; return the saved table."""
     s = star_from(spark, source_dir)
-    return monthly_sales_summary(s.fact, s.dim_customer, read_source(spark, source_dir, "order_lines"))
+    summary = monthly_sales_summary(s.fact, s.dim_customer, read_source(spark, source_dir, "order_lines"))
+    path = os.path.join(target or work_dir(spark, "reports"), "monthly_sales_summary")
+    return save_table(summary, path)
 
 
 def monthly_sales_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:

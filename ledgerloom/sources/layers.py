@@ -82,3 +82,12 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
         if table in tables:
             return spark.read.schema(tables[table]).parquet(table_location(root, table))
     raise KeyError(table)
+
+
+def save_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the table as stored (read back)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
