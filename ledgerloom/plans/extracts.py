@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import matched_date_format, parse_amount, parse_date, parse_plain_decimal, parse_whole_number, trim_ws
+from ledgerloom.functions import capitalize_first, matched_date_format, parse_amount, parse_date, parse_plain_decimal, parse_whole_number, trim_ws
 from ledgerloom.functions.parse import MONEY_DECIMAL
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import quality as Q
@@ -427,6 +427,29 @@ def customer_scd3_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_status_changes(orders: DataFrame) -> DataFrame:
+    """Every change of an order's standardized status between consecutive versions.
+
+    Versions are the distinct (updated_at, status) pairs of an order in updated_at order (ties by
+    status); one row per change with the old and new status, when it changed and the days since
+    the previous version. A window partitioned by order_id keeps each order's versions together.
+    """
+    staged = orders.select("order_id", "updated_at", capitalize_first(F.col("order_status")).alias("status")).distinct()
+    w = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc(), F.col("status").asc_nulls_first())
+    seq = staged.withColumns({"from_status": F.lag("status").over(w), "from_time": F.lag("updated_at").over(w),
+                              "n": F.row_number().over(w)})
+    changed = seq.where((F.col("n") > 1) & ~F.col("status").eqNullSafe(F.col("from_status")))
+    days = (F.unix_timestamp(F.col("updated_at").cast("timestamp")) - F.unix_timestamp(F.col("from_time").cast("timestamp"))) / 86400.0
+    return changed.select(
+        "order_id", "from_status", F.col("status").alias("to_status"), F.col("updated_at").alias("changed_at"),
+        days.alias("days_since_previous"),
+    )
+
+
+def order_status_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_status_changes(_src(spark, source_dir, "src_orders"))
+
+
 def late_arrivals(arrivals: DataFrame, deadline_hour: int = 1) -> DataFrame:
     """Expected (feed, day) pairs that missed ``deadline_hour``:00 next day, arrived with no time, or never arrived.
 
