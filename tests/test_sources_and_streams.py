@@ -81,13 +81,14 @@ def test_stream_quarantine_equals_batch_rejects(spark, scratch):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
 
 
-def test_stream_daily_sales_replaces_earlier_versions(spark, scratch):
+@pytest.mark.parametrize("state_days", [None, 180])
+def test_stream_daily_sales_replaces_earlier_versions(spark, scratch, state_days):
     from ledgerloom.plans.star import build_star
 
     _deliver(spark, f"{scratch}/raw", _days(spark))
     src = rows.sources(spark)
     got = stream_daily_sales(spark, f"{scratch}/raw", src.customers, src.products, src.stores, f"{scratch}/out",
-                             f"{scratch}/ck", files_per_trigger=1)
+                             f"{scratch}/ck", files_per_trigger=1, state_days=state_days)
     fact = build_star(src).fact
     want = fact.groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d")).agg(
         F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
