@@ -125,13 +125,28 @@ class Trie:
         for i in range(len(sets) - 1, -1, -1):
             self.largest[i] = max([self.sizes[i], *(self.largest[k] for k in self.children[i])])
 
-    def similar(self, member: np.ndarray, size: int, percent: int) -> Iterator[int]:
-        """Sets whose similarity with a probe of ``size`` reaches ``percent``; ``member`` marks the probe's ranks."""
+    def groups(self, group: list[int]) -> list[int]:
+        """For each set's subtree, the group that all of its sets are in, or -1."""
+        whole = list(group)
+        for i in range(len(group) - 1, -1, -1):
+            if any(whole[k] != group[i] for k in self.children[i]):
+                whole[i] = -1
+        return whole
+
+    def similar(self, member: np.ndarray, size: int, percent: int, group: int, whole: list[int]) -> Iterator[int]:
+        """Sets whose similarity with a probe of ``size`` reaches ``percent``; ``member`` marks the probe's ranks.
+
+        Subtrees that are known to be wholly in the probe's own ``group`` are left out.
+        """
+        if all(whole[i] == group for i in self.roots):
+            return
         hits = np.concatenate([[0], np.cumsum(member[self.ranks])])
         ends, sizes, shared = self.ends, self.sizes, self.shared
         stack = [(i, 0) for i in self.roots]
         while stack:
             i, before = stack.pop()
+            if whole[i] == group:
+                continue
             start = int(ends[i]) - (sizes[i] - shared[i])
             most = before + min(size - before, self.largest[i] - shared[i])
             if 100 * most < percent * (size + shared[i] - before):
@@ -161,9 +176,12 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
         return i
 
     member = np.zeros(len(distinct), dtype=bool)
-    for i, own in enumerate(ranked):
+    for n, i in enumerate(order):
+        if n & (n - 1) == 0 or n % 64 == 0:
+            whole = trie.groups([top(k) for k in order])
+        own = ranked[i]
         member[own] = True
-        for k in trie.similar(member, len(own), percent):
+        for k in trie.similar(member, len(own), percent, top(i), whole):
             x, y = top(i), top(order[k])
             if x != y:
                 root[max(x, y, key=lambda z: ids[z])] = min(x, y, key=lambda z: ids[z])
@@ -220,9 +238,11 @@ def similar_groups(
     parts = parts.select("id", "shingles", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"a": part["id"], "b": linked(part["id"].to_numpy(), part["shingles"].tolist(), percent)})
+        low = linked(part["id"].to_numpy(), part["shingles"].tolist(), percent)
+        return pd.DataFrame({"id": part["id"], "component": low, "cut": part["j"] > 0})
 
-    found = components(parts.groupBy("block", "i", "j").applyInPandas(join, "a long, b long"))
+    found = saved(parts.groupBy("block", "i", "j").applyInPandas(join, "id long, component long, cut boolean"), "links")
+    found = found.where("not cut").drop("cut").union(components(found.where("cut"), "id", "component"))
     classes = equal.join(found, equal["first"] == found["id"], "left")
     classes = classes.select("set_key", F.coalesce("component", "first").alias("component_id"))
     return sizes.join(classes, "set_key", "left").select(
