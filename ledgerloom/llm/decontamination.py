@@ -27,8 +27,13 @@ BROADCAST_ROWS = 1_000_000
 def shingles(text: Column) -> Column:
     """Hashes of all five-word shingles of a lower-cased text, in order; none if it has fewer words."""
     words = F.array_remove(F.split(F.lower(text), r"[ \t-\r]+"), "")
-    places = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+
+    def of(words: Column) -> Column:
+        places = F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(1), F.size(words) - SHINGLE + 1))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+
+    # As the element of an array the words are split once, not again for every shingle.
+    return F.transform(F.array(words), of)[0]
 
 
 def fingerprints(windows: DataFrame, keys: list[str]) -> DataFrame:
@@ -36,8 +41,9 @@ def fingerprints(windows: DataFrame, keys: list[str]) -> DataFrame:
     each = windows.select(*keys, F.explode("own").alias("s"))
     bits = [F.sum(F.shiftright("s", b).bitwiseAND(F.lit(1))).alias(f"b{b}") for b in range(64)]
     votes = each.groupBy(*keys).agg(F.count("*").alias("n_shingles"), *bits)
-    mark = reduce(Column.bitwiseOR, [F.when(2 * F.col(f"b{b}") > F.col("n_shingles"), F.shiftleft(F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long")) for b in range(64)])
-    return votes.select(*keys, mark.alias("mark"))
+    mark = reduce(Column.bitwiseOR, [F.shiftleft((2 * F.col(f"b{b}") > F.col("n_shingles")).cast("long"), b) for b in range(64)])
+    # Written before it is cut into blocks: each block would otherwise repeat the whole expression.
+    return saved(votes.select(*keys, mark.alias("mark")), "fingerprints")
 
 
 def _blocks(marks: DataFrame) -> DataFrame:
