@@ -35,6 +35,18 @@ END_WORD, SEGMENT = 0, 512
 SHELF = "shelf long, ids array<long>, held array<boolean>, lengths array<int>, words array<long>, kinds array<int>, codes binary"
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and class of every token and the number of tokens of each text, read a few megabytes at a time."""
+    tokens, kinds, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for a, b in slices(texts, 2 << 20):
+        words = words_of(texts.slice(a, b - a), lower=True)
+        kind = run_hashes(words.data.astype(np.uint64) + np.uint64(1), np.maximum(words.starts, words.ends - 3), words.ends)
+        tokens.append(np.insert(words.hashes.view(np.int64), words.bounds[1:], END_WORD))
+        kinds.append(np.insert((kind % np.uint64(KINDS)).astype(np.int32), words.bounds[1:], END))
+        lengths.append(np.diff(words.bounds).astype(np.int32) + 1)
+    return np.concatenate(tokens), np.concatenate(kinds), np.concatenate(lengths)
+
+
 def shelve(documents: DataFrame) -> DataFrame:
     """``documents`` (id, held, text) as shelves of about 16 MB of text; each text's tokens end with the end word."""
 
@@ -42,15 +54,12 @@ def shelve(documents: DataFrame) -> DataFrame:
         shelf = TaskContext.get().partitionId() << 32
         for batch in batches:
             for a, b in slices(batch.column(2), 16 << 20):
-                words = words_of(batch.column(2).slice(a, b - a), lower=True)
-                kind = run_hashes(words.data.astype(np.uint64) + np.uint64(1), np.maximum(words.starts, words.ends - 3), words.ends)
-                tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], END_WORD)
-                kinds = np.insert((kind % np.uint64(KINDS)).astype(np.int32), words.bounds[1:], END)
+                tokens, kinds, lengths = _tokens(batch.column(2).slice(a, b - a))
                 distinct, first, code, count = np.unique(tokens, return_index=True, return_inverse=True, return_counts=True)
                 order = np.argsort(-count, kind="stable")
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order))
-                lists = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), np.diff(words.bounds).astype(np.int32) + 1, distinct[order], kinds[first[order]]]
+                lists = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), lengths, distinct[order], kinds[first[order]]]
                 columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists]
                 yield pa.RecordBatch.from_arrays([pa.array([shelf]), *columns, pa.array([place[code].tobytes()])], ["shelf", "ids", "held", "lengths", "words", "kinds", "codes"])
                 shelf += 1
@@ -126,8 +135,8 @@ class Hidden:
         size = np.minimum(np.repeat(lengths, pieces) - number * SEGMENT, SEGMENT)
         order = np.argsort(-size, kind="stable")
         total = [np.zeros(states), np.zeros((states, states)), np.zeros((KINDS + 2, states))]
-        for a in range(0, len(order), 4000):
-            at, own = begin[order[a : a + 4000]], size[order[a : a + 4000]]
+        for a in range(0, len(order), 1000):
+            at, own = begin[order[a : a + 1000]], size[order[a : a + 1000]]
             active = np.searchsorted(-own, -np.arange(own[0]), "left")
             ahead, seen, scales = [], [], []
             for t, n in enumerate(active):
