@@ -8,6 +8,8 @@ never slip through; the typed parse then rejects impossible values such as 31/02
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,17 @@ def parse_whole_number(c: Column, signed: bool = False) -> Column:
     t = trim_ws(c)
     d = F.when(t.rlike(SIGNED_DECIMAL if signed else UNSIGNED_DECIMAL), t.try_cast("decimal(38,10)"))
     return F.when(d == F.floor(d), d.try_cast("int"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, two times without a zone; clock changes don't count."""
+
+    def of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    return F.datediff(end, start).cast("bigint") * 86_400 + of_day(end) - of_day(start)
+
+
+def run_time(run_ts: datetime) -> Column:
+    """A run's time as written, whatever the time zones of the session and the machine."""
+    return F.lit(run_ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

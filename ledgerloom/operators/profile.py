@@ -134,8 +134,13 @@ def profile_columns(
 def null_percentage(null_count: Column, rows: Column, exact_decimal: bool = True) -> Column:
     """100 x nulls / rows: decimal(5,2) rounded half-even, or a double; 0 for an empty table."""
     if exact_decimal:
-        pct = F.when(rows == 0, F.lit(0)).otherwise(null_count.cast("decimal(38,10)") * 100 / rows)
-        return F.bround(pct, 2).cast("decimal(5,2)")
+        # In whole numbers: a decimal division would round once before the rounding to two places.
+        scaled = null_count.cast("bigint") * 10_000
+        rest = scaled % rows
+        down = ((scaled - rest) / rows).cast("bigint")
+        up = (2 * rest > rows) | ((2 * rest == rows) & (down % 2 == 1))
+        hundredths = F.when(rows == 0, F.lit(0)).otherwise(down + up.cast("bigint"))
+        return (hundredths.cast("decimal(10,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(5,2)")
     return F.when(rows == 0, F.lit(0.0)).otherwise(null_count * 100.0 / rows)
 
 

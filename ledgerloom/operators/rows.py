@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parse import run_time
+
 
 def filter_status(df: DataFrame, status: str = "Completed", column: str = "order_status") -> DataFrame:
     """Rows whose status equals ``status`` exactly (statuses are standardized at staging)."""
@@ -54,5 +56,5 @@ def stamp_defaults(df: DataFrame, defaults: dict[str, object], run_ts: datetime
     """Add literal columns (flags, zero counts) and run-time stamps, as table defaults would."""
     out = df.withColumns({c: F.lit(v) for c, v in defaults.items()})
     if run_ts is not None:
-        out = out.withColumns({c: F.lit(run_ts).cast("timestamp_ntz") for c in ts_columns})
+        out = out.withColumns({c: run_time(run_ts) for c in ts_columns})
     return out

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_date
+from ledgerloom.functions.parse import run_time
 from ledgerloom.operators.keys import assign_dense_keys, keep_or_assign_keys
 from ledgerloom.operators.scd import first_version, scd1_latest, scd2_versions
 
@@ -51,7 +52,7 @@ def dim_store_insert(stg_stores: DataFrame, run_ts: datetime, existing: DataFram
     added = assign_dense_keys(first, "store_key", ["store_id"], start=start).select(
         "store_key", "store_id", *STORE_ATTRS,
         F.lit(True).alias("is_active"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("created_date"),
+        run_time(run_ts).alias("created_date"),
     )
     return added if existing is None else existing.select(*added.columns).unionByName(added)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import capitalize_first, matched_date_format, parse_amount, parse_date, parse_plain_decimal, parse_whole_number, trim_ws
-from ledgerloom.functions.parse import MONEY_DECIMAL
+from ledgerloom.functions.parse import MONEY_DECIMAL, run_time, seconds_between
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import quality as Q
 from ledgerloom.operators.dedupe import surplus_rows, top_row_per_key
@@ -265,7 +265,7 @@ def land_raw(df: DataFrame, run_ts) -> DataFrame:
             cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss").alias(f.name))
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))
-    return df.select(*cols, F.lit(run_ts).cast("timestamp_ntz").alias("load_date"))
+    return df.select(*cols, run_time(run_ts).alias("load_date"))
 
 
 def land_raw_orders_job(spark: SparkSession, source_dir: str, target: str | None = None,
@@ -276,7 +276,7 @@ def land_raw_orders_job(spark: SparkSession, source_dir: str, target: str | None
 
     path = os.path.join(target or work_dir(spark, "landing"), "src_orders_raw")
     landed = save_table(land_raw(_src(spark, source_dir, "src_orders"), run_ts), path, mode="append")
-    return landed.where(F.col("load_date") == F.lit(run_ts).cast("timestamp_ntz"))
+    return landed.where(F.col("load_date") == run_time(run_ts))
 
 
 # Lesson joins over the raw extracts.
@@ -284,11 +284,10 @@ def land_raw_orders_job(spark: SparkSession, source_dir: str, target: str | None
 
 def latest_orders(orders: DataFrame) -> DataFrame:
     """Each order's latest row: greatest updated_at, then batch_date, then largest amount text."""
-    rows = orders.distinct()
     ordering = [F.col("updated_at").desc(), F.col("batch_date").desc(), F.col("amount").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in orders.columns if c not in ("order_id", "updated_at", "batch_date", "amount")
     ]
-    return top_row_per_key(rows, ["order_id"], ordering)
+    return top_row_per_key(orders, ["order_id"], ordering)
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:
@@ -439,7 +438,7 @@ def order_status_changes(orders: DataFrame) -> DataFrame:
     seq = staged.withColumns({"from_status": F.lag("status").over(w), "from_time": F.lag("updated_at").over(w),
                               "n": F.row_number().over(w)})
     changed = seq.where((F.col("n") > 1) & ~F.col("status").eqNullSafe(F.col("from_status")))
-    days = (F.unix_timestamp(F.col("updated_at").cast("timestamp")) - F.unix_timestamp(F.col("from_time").cast("timestamp"))) / 86400.0
+    days = seconds_between(F.col("from_time"), F.col("updated_at")) / 86400.0
     return changed.select(
         "order_id", "from_status", F.col("status").alias("to_status"), F.col("updated_at").alias("changed_at"),
         days.alias("days_since_previous"),
@@ -471,7 +470,7 @@ def late_arrivals(arrivals: DataFrame, deadline_hour: int = 1) -> DataFrame:
         .when(F.col("first_arrival").isNull(), "unknown")
         .when(F.col("first_arrival") >= deadline, "late")
     )
-    hours = (F.unix_timestamp(F.col("first_arrival").cast("timestamp")) - F.unix_timestamp(deadline.cast("timestamp"))) / 3600.0
+    hours = seconds_between(deadline, F.col("first_arrival")) / 3600.0
     return j.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "feed_name", "business_date", "status", "first_arrival",
         F.when(F.col("status") == "late", hours).alias("hours_late"),

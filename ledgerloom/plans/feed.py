@@ -238,8 +238,7 @@ def source_assessment(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("City").isNull() | (trim_ws(F.col("City")) == "")).alias("missing_city"),
     ).crossJoin(dup_line)
     def pct(c: str) -> Column:
-        share = F.bround(F.col(c).cast("decimal(38,10)") * 100 / F.col("rows"), 2)
-        return F.when(F.col("rows") == 0, F.lit(0)).otherwise(share).cast("decimal(5,2)")
+        return P.null_percentage(F.col(c), F.col("rows"))
 
     return issues.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("issue"), F.col(k).cast("bigint").alias("affected_rows"), pct(k).alias("percentage"),

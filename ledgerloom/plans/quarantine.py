@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_amount, parse_date, parse_whole_number
+from ledgerloom.functions.parse import run_time
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.staging import stage_orders
 from ledgerloom.sources.tables import read_source
@@ -87,7 +88,7 @@ def split_valid_rejected(classified: DataFrame, run_ts: datetime) -> tuple[DataF
     """(valid rows with parsed values, rejected rows with reason and ``rejected_at``)."""
     valid = classified.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     rejected = classified.where(F.col("rejection_reason").isNotNull()).select(
-        *REJECTED_COLUMNS, "rejection_reason", F.lit(run_ts).cast("timestamp_ntz").alias("rejected_at")
+        *REJECTED_COLUMNS, "rejection_reason", run_time(run_ts).alias("rejected_at")
     )
     return valid, rejected
 

@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import capitalize_first, lower_text, title_words, trim_ws
+from ledgerloom.functions.parse import run_time
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.sources.tables import read_source
 
 
-def _run_ts(run_ts: datetime):
-    return F.lit(run_ts).cast("timestamp_ntz")
-
-
 def stage_orders(orders: DataFrame, run_ts: datetime) -> DataFrame:
     """Status becomes 'Completed'-style capitalisation, type lower-case; raw text values stay as delivered."""
     return orders.select(
@@ -26,7 +23,7 @@ def stage_orders(orders: DataFrame, run_ts: datetime) -> DataFrame:
         capitalize_first(F.col("order_status")).alias("order_status"),
         lower_text(F.col("order_type")).alias("order_type"),
         "updated_at", "batch_date",
-        _run_ts(run_ts).alias("processed_at"),
+        run_time(run_ts).alias("processed_at"),
     )
 
 
@@ -37,7 +34,7 @@ def stage_customers(customers: DataFrame, run_ts: datetime) -> DataFrame:
         trim_ws(F.col("customer_name")).alias("customer_name"),
         lower_text(F.col("email")).alias("email"),
         "city", "country", "updated_at",
-        _run_ts(run_ts).alias("processed_at"),
+        run_time(run_ts).alias("processed_at"),
     )
 
 
@@ -48,7 +45,7 @@ def stage_products(products: DataFrame, run_ts: datetime) -> DataFrame:
         trim_ws(F.col("product_name")).alias("product_name"),
         title_words(F.col("category")).alias("category"),
         "brand", "price", "is_active", "updated_at",
-        _run_ts(run_ts).alias("processed_at"),
+        run_time(run_ts).alias("processed_at"),
     )
 
 
@@ -59,7 +56,7 @@ def stage_stores(stores: DataFrame, run_ts: datetime) -> DataFrame:
         trim_ws(F.col("store_name")).alias("store_name"),
         capitalize_first(F.col("region")).alias("region"),
         "city", "updated_at",
-        _run_ts(run_ts).alias("processed_at"),
+        run_time(run_ts).alias("processed_at"),
     )
 
 

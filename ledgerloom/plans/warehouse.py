@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.parse import run_time
 from ledgerloom.operators.dedupe import top_row_per_key
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans import DEFAULT_RUN_TS
@@ -164,7 +165,7 @@ def audit_run_job(spark: SparkSession, source_dir: str, root: str | None = None,
     root = root or work_dir(spark, "warehouse")
     run_warehouse(spark, read_sources(spark, source_dir), root, run_ts)
     audit = read_table(spark, root, "pipeline_audit")
-    return audit.where(F.col("execution_time") == F.lit(run_ts).cast("timestamp_ntz")).select(
+    return audit.where(F.col("execution_time") == run_time(run_ts)).select(
         "layer_name", "input_count", "output_count", "rejected_count", "status", "execution_time"
     )
 
@@ -229,7 +230,7 @@ def load_fact_priced(order_lines: DataFrame, fact: DataFrame, dim_product: DataF
         .select(
             "order_id", "line_number", "customer_key", "product_key", "store_key", "date_key", "quantity", "unit_price",
             (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)").alias("sales_amount"),
-            F.lit(run_ts).cast("timestamp_ntz").alias("load_date"),
+            run_time(run_ts).alias("load_date"),
         )
         .persist()
     )
@@ -248,7 +249,7 @@ def load_fact_priced_job(spark: SparkSession, source_dir: str, target: str | Non
     target = target or work_dir(spark, "fact_sales")
     path = os.path.join(target, "fact_sales")
     _write(out, path, mode="append")
-    return spark.read.parquet(path).where(F.col("load_date") == F.lit(run_ts).cast("timestamp_ntz"))
+    return spark.read.parquet(path).where(F.col("load_date") == run_time(run_ts))
 
 
 def create_layers_job(spark: SparkSession, source_dir: str, root: str | None = None,
