@@ -68,7 +68,8 @@ def contaminated(
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_ROWS else seeds
 
     each = documents.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), shingles(F.col(text)).alias("all"))
-    hits = each.select("*", F.posexplode("all").alias("place", "shingle")).join(seeds, "shingle")
+    # The outer form: for the plain one, Spark adds a filter on the array's size, which would hash every text twice.
+    hits = each.select("*", F.posexplode_outer("all").alias("place", "shingle")).join(seeds, "shingle")
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("all") - F.col("size")))
     windows = hits.select("id", "row", "size", start.alias("start"), "all").select("id", "row", "size", "start", F.slice("all", F.col("start") + 1, F.col("size")).alias("own"))
     windows = saved(windows.dropDuplicates(["row", "size", "start"]), "windows")
