@@ -1,78 +1,52 @@
 """Dense surrogate keys: 1, 2, 3, ... in a given order, without gaps, computed in parallel.
 
 A global ``row_number()`` would pull every row into one task and ``monotonically_increasing_id``
-leaves gaps that depend on partitioning. Instead the leading order column is cut into range
-buckets at approximate quantiles (one small aggregate), each bucket is counted (a partial
-aggregate; only one row per bucket reaches the driver), and rows are numbered inside their
-bucket with a window partitioned by bucket, plus the bucket's cumulative offset. Bucket
-boundaries are fixed literals, so every pass puts a row in the same bucket.
+leaves gaps that depend on partitioning. Instead the rows are range-partitioned and sorted by all
+order columns and stored with their place (partition and position). A key is the position plus the
+number of rows in the partitions before, so only one count per partition reaches the driver. A
+value that many rows share in the leading column spreads over tasks by the columns after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BUCKET = "__key_bucket"
+from ledgerloom.session import work_dir
 
-
-def _bucket_expr(lead: Column, bounds: list) -> Column:
-    """Index of the range bucket holding ``lead``: binary search as nested CASE (log2 comparisons)."""
-
-    def search(lo: int, hi: int) -> Column:
-        # Buckets lo..hi; bucket i holds values in (bounds[i-1], bounds[i]].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(lead <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    return F.when(lead.isNull(), F.lit(-1)).otherwise(search(0, len(bounds)))
+_PLACE = "__place"
+#: ``monotonically_increasing_id`` holds the partition above this many bits and the position below.
+_POSITION_BITS = 33
 
 
 def assign_dense_keys(
-    df: DataFrame,
-    key_name: str,
-    order: Sequence[str],
-    start: int = 1,
-    buckets: int | None = None,
-    single_task_rows: int = 1_000_000,
+    df: DataFrame, key_name: str, order: Sequence[str], start: int = 1, partitions: int | None = None
 ) -> DataFrame:
     """Add ``key_name`` numbering rows ``start, start+1, ...`` in ``order`` (ascending, nulls first).
 
-    ``order`` must identify rows uniquely and its first column must be numeric, a date or a
-    timestamp. One aggregate returns the row count and the bucket boundaries together. Inputs
-    of at most ``single_task_rows`` rows (a checked bound) are numbered in one task; larger
-    ones are counted per bucket and numbered bucket by bucket. The input is read two or three
-    times; persist it when it is expensive to recompute.
+    ``order`` must identify rows uniquely. The sorted rows are written once to the shared
+    checkpoint folder: a task that is repeated after a failure reads the same places again.
     """
     spark = df.sparkSession
-    lead = F.col(order[0])
-    if buckets is None:
-        buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / buckets for i in range(1, buckets)] or [0.5]
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(lead, probs, 10000).alias("b")).collect()[0]
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order]
-    if row["n"] <= single_task_rows:
-        w = Window.orderBy(*ordering)
-        return df.withColumn(key_name, F.row_number().over(w) + F.lit(start - 1).cast("bigint"))
-    bounds = sorted(set(v for v in (row["b"] or []) if v is not None)) if buckets > 1 else []
-    bucket = _bucket_expr(lead, bounds)
-    counts = {r[0]: r[1] for r in df.groupBy(bucket.alias(_BUCKET)).count().collect()}
-    offsets, running = {}, start - 1
-    for b in sorted(counts):
-        offsets[b] = running
-        running += counts[b]
-    # Offsets by bucket index (-1 for null leads) as a literal array: no join needed.
-    idx = list(range(-1, len(bounds) + 1))
-    offset_arr = F.array(*[F.lit(offsets.get(i, 0)).cast("bigint") for i in idx])
-    w = Window.partitionBy(_BUCKET).orderBy(*ordering)
-    return (
-        df.withColumn(_BUCKET, bucket)
-        .withColumn(key_name, F.element_at(offset_arr, F.col(_BUCKET) + 2) + F.row_number().over(w))
-        .drop(_BUCKET)
-    )
+    placed = df.repartitionByRange(partitions, *ordering).sortWithinPartitions(*ordering)
+    placed = placed.withColumn(_PLACE, F.monotonically_increasing_id())
+    path = work_dir(spark, "keys")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    partition = F.shiftright(_PLACE, _POSITION_BITS).cast("int")
+    counts = dict(placed.groupBy(partition).count().collect())
+    before, offsets = start, []
+    for i in range(max(counts, default=0) + 1):
+        offsets.append(before)
+        before += counts.get(i, 0)
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), partition + 1)
+    position = F.col(_PLACE).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return placed.withColumn(key_name, offset + position).drop(_PLACE)
 
 
 def keep_or_assign_keys(

@@ -1,10 +1,10 @@
 """Exact and approximate quantiles without gathering a column into one task.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer. ``exact_quantiles``
-instead narrows the search: approximate quantiles cut the values into range buckets, one
-aggregate counts each bucket, and only the bucket holding the wanted rank is searched again.
-Each round shrinks the candidates by the bucket count; when few enough remain they are
-fetched sorted. The driver only ever receives bucket counts and that final short list.
+instead narrows the search: approximate quantiles just below, at and above each wanted rank cut
+the values into ranges, one aggregate counts each range, and only the range that holds the rank is
+searched again, until the rank falls on a bound. A round leaves about 4 / accuracy of the values,
+so a few rounds do for any number of them. The driver only ever receives bounds and counts.
 """
 
 from __future__ import annotations
@@ -37,24 +37,17 @@ def _bucket_of(v: Column, bounds: list) -> Column:
     return F.when((idx < len(bounds)) & (v == at_bound), idx * 2 + 1).otherwise(idx * 2)
 
 
-def _kth_smallest(values: DataFrame, ranks: Sequence[int], buckets: int, fetch_limit: int) -> dict[int, object]:
-    """Values at 0-based ``ranks`` of the single column ``_V`` (non-null)."""
+def _kth_smallest(values: DataFrame, ranks: Sequence[int], size: int, accuracy: int) -> dict[int, object]:
+    """Values at 0-based ``ranks`` of the single column ``_V`` (``size`` values, none null)."""
     out: dict[int, object] = {}
     # Each pending search: (filter on the value, rank offset inside it, candidate count, ranks wanted).
-    pending = [(F.lit(True), 0, None, sorted(set(ranks)))]
+    pending = [(F.lit(True), 0, size, sorted(set(ranks)))]
     while pending:
         cond, base, size, wanted = pending.pop()
         subset = values.where(cond)
-        if size is None:
-            size = subset.count()
-        if size <= fetch_limit:
-            vals = [r[0] for r in subset.orderBy(_V).collect()]
-            for k in wanted:
-                out[k] = vals[k - base]
-            continue
-        probs = [i / buckets for i in range(1, buckets)]
-        row = subset.agg(F.percentile_approx(_V, probs, 10000).alias("b")).collect()[0]
-        bounds = sorted(set(row["b"] or []))
+        near = {(k - base + 0.5) / size + d / accuracy for k in wanted for d in (-2, 0, 2)}
+        probs = sorted(min(1.0, max(0.0, p)) for p in near)
+        bounds = sorted(set(subset.agg(F.percentile_approx(_V, probs, accuracy)).first()[0]))
         counts = {r[0]: r[1] for r in subset.groupBy(_bucket_of(F.col(_V), bounds).alias(_B)).count().collect()}
         start = base
         for b in range(2 * len(bounds) + 1):
@@ -74,7 +67,7 @@ def _kth_smallest(values: DataFrame, ranks: Sequence[int], buckets: int, fetch_l
 
 
 def exact_quantiles(
-    df: DataFrame, value: Column, probs: Sequence[float], buckets: int = 64, fetch_limit: int = 50_000
+    df: DataFrame, value: Column, probs: Sequence[float], accuracy: int = 10_000
 ) -> tuple[int, dict[float, float | None]]:
     """(count of non-null values, quantile per p) interpolating linearly at position p * (n - 1)."""
     values = df.select(value.alias(_V)).where(F.col(_V).isNotNull()).persist()
@@ -86,7 +79,7 @@ def exact_quantiles(
         for p in probs:
             pos = p * (n - 1)
             ranks.update({math.floor(pos), min(math.ceil(pos), n - 1)})
-        kth = _kth_smallest(values, sorted(ranks), buckets, fetch_limit)
+        kth = _kth_smallest(values, sorted(ranks), n, accuracy)
         result: dict[float, float | None] = {}
         for p in probs:
             pos = p * (n - 1)

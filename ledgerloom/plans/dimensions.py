@@ -47,7 +47,6 @@ def dim_store_insert(stg_stores: DataFrame, run_ts: datetime, existing: DataFram
     first = first_version(stg_stores, "store_id", STORE_ATTRS, "updated_at")
     if existing is not None:
         first = first.join(existing.select("store_id"), "store_id", "left_anti")
-    first = first.persist()
     start = 1 if existing is None else (existing.agg(F.max("store_key")).collect()[0][0] or 0) + 1
     added = assign_dense_keys(first, "store_key", ["store_id"], start=start).select(
         "store_key", "store_id", *STORE_ATTRS,

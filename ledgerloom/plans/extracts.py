@@ -17,7 +17,7 @@ from ledgerloom.operators.scd import detect_changes, scd3_current_previous, scd2
 from ledgerloom.plans.dimensions import CUSTOMER_ATTRS
 from ledgerloom.plans.staging import stage_customers
 from ledgerloom.plans import DEFAULT_RUN_TS
-from ledgerloom.sources.tables import SCHEMAS, read_source
+from ledgerloom.sources.tables import SCHEMAS, read_source, table_path
 
 KNOWN_STATUSES = ["Completed", "Pending", "Cancelled", "Returned"]
 
@@ -116,7 +116,8 @@ def classify_negatives_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_shape_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.table_shape(_src(spark, source_dir, "src_orders"))
+    """Shape of the order extract as its files declare it."""
+    return P.table_shape(spark.read.parquet(table_path(source_dir, "src_orders")))
 
 
 def column_sizes_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,5 +75,4 @@ def load_fact(
     rows = resolve_keys(chosen, dim_customer, dim_product, dim_store)
     if not with_sales_key:
         return rows.select(*FACT_COLUMNS[1:])
-    rows = rows.persist()
     return assign_dense_keys(rows, "sales_key", ["order_id"], start=start_key).select(*FACT_COLUMNS)

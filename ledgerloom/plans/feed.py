@@ -20,7 +20,7 @@ from ledgerloom.operators.aggregate import grouped_sum, ranked_top, value_counts
 from ledgerloom.operators.dedupe import top_row_per_key
 from ledgerloom.operators.quality import RowCheck, check_positive, require_columns, run_checks, schema_drift
 from ledgerloom.sources.files import read_csv, write_csv
-from ledgerloom.sources.tables import SCHEMAS, read_source
+from ledgerloom.sources.tables import table_path
 from ledgerloom.session import work_dir
 
 FEED_COLUMNS = ["OrderId", "CustomerId", "OrderDate", "Amount", "City", "PaymentMode", "Channel"]
@@ -39,7 +39,8 @@ def order_date() -> Column:
 
 
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "sales_feed")
+    """The export with the columns and types of the file itself, so that drift and missing columns show."""
+    return spark.read.parquet(table_path(source_dir, "sales_feed"))
 
 
 def add_tax(df: DataFrame, rate: str = TAX_RATE, amount: str = "Amount", name: str = "TaxAmount") -> DataFrame:
@@ -81,20 +82,12 @@ def sales_etl(feed: DataFrame) -> DataFrame:
     return add_tax(keep_positive(_with_amount(first_line_per_order(feed))))
 
 
-ETL_SCHEMA = T.StructType(
-    [f for f in SCHEMAS["sales_feed"].fields if f.name != "Amount"][:3]
-    + [T.StructField("Amount", T.DecimalType(14, 2))]
-    + [f for f in SCHEMAS["sales_feed"].fields if f.name not in ("OrderId", "CustomerId", "OrderDate", "Amount")]
-    + [T.StructField("TaxAmount", T.DecimalType(16, 4))]
-)
-
-
 def sales_etl_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run the ETL and write one headered CSV output (overwriting); return the output read back."""
     out = sales_etl(read_feed(spark, source_dir))
     target = target or work_dir(spark, "sales_etl")
     write_csv(out, target)
-    return read_csv(spark, target, ETL_SCHEMA)
+    return read_csv(spark, target, out.schema)
 
 
 def clean_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def incremental_fact(valid: DataFrame, dc: DataFrame, dp: DataFrame, ds: DataFra
     """
     first = valid.groupBy("order_id").agg(F.min("batch_date").alias("__first"))
     in_first = valid.join(first, "order_id").where(F.col("batch_date") == F.col("__first")).drop("__first")
-    rows = resolve_keys(choose_order_rows(in_first), dc, dp, ds, extra=("batch_date",)).persist()
+    rows = resolve_keys(choose_order_rows(in_first), dc, dp, ds, extra=("batch_date",))
     return assign_dense_keys(rows, "sales_key", ["batch_date", "order_id"]).select(*FACT_COLUMNS, "batch_date")
 
 
@@ -232,7 +232,6 @@ def load_fact_priced(order_lines: DataFrame, fact: DataFrame, dim_product: DataF
             (F.col("quantity") * F.col("unit_price")).cast("decimal(21,2)").alias("sales_amount"),
             run_time(run_ts).alias("load_date"),
         )
-        .persist()
     )
     keyed = assign_dense_keys(rows, "sales_key", ["order_id", "line_number", "product_key", "quantity", "unit_price"],
                               start=start_key)

@@ -87,3 +87,25 @@ def test_invalid_rows_count_each_problem(spark, lines):
     got = sorted((r["line_no"], r["problem"], r["problem_count"]) for r in feed.invalid_sales_rows(lines).collect())
     assert got == [(4, "non_positive_amount", 2), (5, "missing_date", 2), (6, "missing_date", 2),
                    (9, "non_positive_amount", 2)]
+
+
+def test_jobs_see_the_columns_that_the_file_has(spark, lines, scratch):
+    lines.drop("Amount").withColumn("Coupon", F.lit("x")).write.parquet(f"{scratch}/changed/sales_feed.parquet")
+    for job in (feed.sales_etl_job, feed.enforce_contract_job):
+        with pytest.raises(ValueError, match="Amount"):
+            job(spark, f"{scratch}/changed")
+    drift = {(r["kind"], r["column_name"]) for r in feed.schema_drift_job(spark, f"{scratch}/changed").collect()}
+    assert ("missing", "Amount") in drift
+    assert "Coupon" in {name for _, name in drift}
+
+
+def test_etl_keeps_columns_that_the_file_adds(spark, lines, scratch):
+    lines.withColumn("Coupon", F.lit("x")).write.parquet(f"{scratch}/wider/sales_feed.parquet")
+    out = feed.sales_etl_job(spark, f"{scratch}/wider", f"{scratch}/etl").collect()
+    assert [(r["line_no"], r["Coupon"], str(r["Amount"])) for r in out] == [(1, "x", "100.00")]
+
+
+def test_colliding_column_names_stop_the_job(spark, lines, scratch):
+    lines.withColumn("order_id", F.lit(1)).write.parquet(f"{scratch}/clash/sales_feed.parquet")
+    with pytest.raises(ValueError, match="OrderId, order_id"):
+        feed.standardize_column_names_job(spark, f"{scratch}/clash")
