@@ -1,7 +1,7 @@
 """Benchmark decontamination: which documents hold a passage of a benchmark item, exactly or nearly.
 
-Everything is DataFrame expressions. A window as long as an item can only resemble it if both share a
-five-word shingle, so windows are laid where a document shares one, aligned as in the item. Each window
+Everything is DataFrame expressions. A window as long as an item can only resemble it if both share most
+five-word shingles, in any order, so windows are laid where a document shares that many. Each window
 gets a 64-bit SimHash of its shingles. Fingerprints that differ in at most ``RADIUS`` bits agree on at
 least one of ``RADIUS + 1`` blocks of bits; a join on the blocks finds them all, and the exact weighted
 similarity of the shingles (their counts: sum of minima by sum of maxima) decides.
@@ -53,6 +53,27 @@ def _blocks(marks: DataFrame) -> DataFrame:
     return marks.select("*", F.posexplode(F.array(*blocks)).alias("block", "bits"))
 
 
+def _starts(similarity: float) -> Column:
+    """Where windows of ``size`` shingles start in a text of ``n``, given its sorted ``hits`` (shared shingles).
+
+    Moved to the first shared shingle in it, a window loses none. So it is enough to take, for each shared shingle,
+    the window that ends there and move it, if it holds as many shared ones as ``similarity`` needs. The window that
+    lies as in the item is added, so that a passage with changed first words is reported from its beginning.
+    """
+    hits, length = F.col("hits"), F.least("n", "size")
+    least = F.greatest(F.lit(1), F.ceil(similarity * (length + F.col("size")) / (1 + similarity) - 1e-6)).cast("int")
+
+    def first(last: Column) -> Column:
+        before = hits[last - 1]["place"] - length
+        return F.filter(F.slice(hits, F.greatest(F.lit(1), last - length + 1), length), lambda h: h["place"] > before)[0]
+
+    ends = F.filter(F.sequence(least, F.size(hits)), lambda i: hits[i - least]["place"] > hits[i - 1]["place"] - length)
+    moved = F.array_distinct(F.transform(ends, first))
+    both = F.flatten(F.transform(moved, lambda h: F.array(h["place"], h["place"] - h["offset"])))
+    inside = F.transform(both, lambda s: F.greatest(F.lit(0), F.least(s, F.col("n") - F.col("size"))))
+    return F.when(F.size(hits) >= least, F.array_distinct(inside))
+
+
 def contaminated(
     documents: DataFrame, benchmark: DataFrame, similarity: float = 0.75, key: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -64,14 +85,19 @@ def contaminated(
     """
     items = benchmark.select(F.col(item).alias("item"), shingles(F.col(item_text)).alias("own")).where(F.size("own") > 0)
     items = saved(items.distinct().withColumn("size", F.size("own")), "benchmark-shingles")
-    seeds = items.select("size", F.posexplode("own").alias("offset", "shingle")).distinct()
+    seeds = items.select("size", F.posexplode("own").alias("offset", "shingle")).groupBy("size", "shingle").agg(F.min("offset").alias("offset"))
     seeds = F.broadcast(seeds) if seeds.count() <= BROADCAST_ROWS else seeds
 
-    each = documents.select(F.col(key).alias("id"), F.xxhash64(key, text).alias("row"), shingles(F.col(text)).alias("all"))
+    row = F.xxhash64(key, text).alias("row")
+    each = documents.select(row, shingles(F.col(text)).alias("all"))
     # The outer form: for the plain one, Spark adds a filter on the array's size, which would hash every text twice.
-    hits = each.select("*", F.posexplode_outer("all").alias("place", "shingle")).join(seeds, "shingle")
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("all") - F.col("size")))
-    windows = hits.select("id", "row", "size", start.alias("start"), "all").select("id", "row", "size", "start", F.slice("all", F.col("start") + 1, F.col("size")).alias("own"))
+    places = each.select("row", "all", F.size("all").alias("n")).select("row", "n", F.posexplode_outer("all").alias("place", "shingle"))
+    hits = places.join(seeds, "shingle").groupBy("row", "size", "n").agg(F.sort_array(F.collect_set(F.struct("place", "offset"))).alias("hits"))
+    # Written first, so that Spark knows its size and sends a small one to the texts; only texts with a window are hashed again.
+    starts = saved(hits.select("row", "size", _starts(similarity).alias("starts")).where(F.size("starts") > 0), "window-starts")
+    texts = documents.select(F.col(key).alias("id"), row, F.col(text).alias("text")).join(starts, "row")
+    windows = texts.select("id", "row", "size", "starts", shingles(F.col("text")).alias("all")).select("id", "row", "size", "all", F.explode("starts").alias("start"))
+    windows = windows.select("id", "row", "size", "start", F.slice("all", F.col("start") + 1, F.col("size")).alias("own"))
     windows = saved(windows.dropDuplicates(["row", "size", "start"]), "windows")
 
     at = ["row", "size", "start"]

@@ -40,6 +40,14 @@ def test_copied_benchmark_passages_are_found_and_others_are_not(spark):
     assert contaminated(spark.createDataFrame(documents, "doc_id long, text string, x int"), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_moved_parts_are_found(spark):
+    first, second, other = ([f"{name}{i}" for i in range(30)] for name in "abx")
+    texts = [other + second + first + other, second + first, other * 2 + second + first, other + ["new"] + first[1:] + second + other, other + first + other + second]
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = contaminated(documents, spark.createDataFrame([(7, " ".join(first + second))], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.start, round(r.similarity, 9)) for r in got} == {0: (30, round(52 / 60, 9)), 1: (0, round(52 / 60, 9)), 2: (60, round(52 / 60, 9)), 3: (30, round(55 / 57, 9))}
+
+
 def test_near_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 64))
