@@ -136,22 +136,47 @@ def infer(outlines: list[list[str]]) -> list[tuple[str, bool]]:
     return wrapper
 
 
+def _around_main(keys: list[str]) -> set[int]:
+    """Places of the page's first article and first main element outside an aside element, and of all elements around them."""
+    stack, seen, out = [], set(), set()
+    for i, key in enumerate(keys):
+        name = key[1:].split(".")[0]
+        if key[0] == "<":
+            stack.append((i, name))
+            if name in MAIN - seen and not any(n in ASIDE for _, n in stack):
+                seen.add(name)
+                out.update(k for k, _ in stack)
+        elif key[0] == ">":
+            at = max((k for k, (_, n) in enumerate(stack) if n == name), default=None)
+            del stack[len(stack) if at is None else at :]
+    return out
+
+
 def main_slots(keys: list[str]) -> list[bool]:
-    """Which elements hold main text: inside an article or main element if there is one, and not in an aside."""
-    inside, stack, out = any(k.split(".")[0][1:] in MAIN and k[0] == "<" and not _aside(k[1:]) for k in keys), [], []
-    for key in keys:
+    """Which elements hold main text: inside an article or main element if there is one, and not in an aside.
+
+    Names like ``has-sidebar`` on the main element or around it tell of the page's layout and mark no aside.
+    """
+    around, stack, out = _around_main(keys), [], []
+    for i, key in enumerate(keys):
         if key[0] == "<":
-            stack.append(key[1:])
+            stack.append(key[1:].split(".")[0] if i in around else key[1:])
         elif key[0] == ">":
             at = max((i for i, s in enumerate(stack) if s.split(".")[0] == key[1:]), default=None)
             del stack[len(stack) if at is None else at :]
         main = [i for i, s in enumerate(stack) if s.split(".")[0] in MAIN]
         # A header inside the article is its title; the site's own header stands outside.
-        aside = any(_aside(s) and not (s == "header" and main and i > main[0]) for i, s in enumerate(stack))
-        out.append(not aside and (bool(main) or not inside))
+        aside = any(_aside(s) and not (_header(s) and main and i > main[0]) for i, s in enumerate(stack))
+        out.append(not aside and (bool(main) or not around))
     return out
 
 
+def _header(named: str) -> bool:
+    """Whether an element is marked as a header, by its own name or its class, and as nothing else."""
+    name, *words = named.split(".")
+    return set(words) <= {"header"} and (name == "header" or name not in ASIDE)
+
+
 def slots(outlines: list[list[str]]) -> list[list[bool]]:
     """For each outline of one host, which of its elements are main text by the host's wrapper."""
     wrapper = [k for k, _ in infer(outlines)]

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ledgerloom.llm.chat import conversation_digests, escape, format_conversations, marked_turns, read_turns, text_spans, unescape
-from ledgerloom.llm.wrappers import main_text, outline
+from ledgerloom.llm.wrappers import main_text, outline, slots
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style><script>var t="</article>";</script></head><body>
 <header><p>Site</p></header><nav><ul><li><a href="/a">A</a></li><li>B</li></ul></nav><!-- <p>no</p> --><div class="ad">Buy</div>{notice}
@@ -59,3 +59,13 @@ def test_conversations_are_read_back_and_rewriting_templates_found(spark):
     }
     rewriting = lambda turns: f"{len(turns)} turns: " + " ".join(t for _, t in turns)
     assert all(r.rewrites and r.loss_spans is None for r in format_conversations(conversations, rewriting).collect())
+
+
+def test_layout_names_around_the_article_do_not_drop_it():
+    # Pages made up for the test.
+    article = '<article class="post no-comments"><div class="article-header"><h1>Title</h1></div><p>Body</p><div class="share">Send</div></article>'
+    rest = '<div class="comments"><article class="comment-body"><p>Reply</p></article></div><aside><article><p>Teaser</p></article></aside>'
+    for around in ('<body class="has-sidebar">{}</body>', '<div class="page-with-comments">{}</div>', '<main><div id="search-results">{}</div></main>', "{}"):
+        keys, blocks = outline(around.format(article + rest))
+        kept = [text for own, main in zip(blocks, slots([keys])[0], strict=True) if main for _, text in own]
+        assert kept == ["Title", "Body"], around
