@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: binary codes by iterative quantisation, multi-index Hamming tables, exact reranking.
 
-Two rotations are learned on a bounded sample so that the signs of the rotated vectors lose little of them.
+Rotations are learned on a bounded sample so that the signs of the rotated vectors lose little of them; there are as
+many as it takes to find nearly all pairs at the threshold.
 The signs are a vector's code. The code is cut into keys about as long as the logarithm of the number of
 vectors; two vectors are candidates if some key of theirs differs in at most one bit and the whole codes
 are near. A candidate pair counts in the first table that finds it, so no pair is met twice, and the
@@ -21,32 +22,68 @@ from ledgerloom.llm.components import components
 from ledgerloom.llm.files import saved
 
 
-def rotations(sample: np.ndarray, number: int = 2, rounds: int = 40) -> np.ndarray:
-    """The mean of the sample (first row) and the projections whose signs form the code, side by side below it."""
-    mean = sample.mean(0)
-    centred = sample - mean
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1]
-    out = []
-    for seed in range(number):
-        turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(mean), len(mean))))[0]
-        for _ in range(rounds):
-            u, _, v = np.linalg.svd((centred @ axes).T @ np.where(centred @ axes @ turn >= 0, 1.0, -1.0))
-            turn = u @ v
-        out.append(axes @ turn)
-    return np.concatenate([np.pad(mean, (0, (number - 1) * len(mean)))[None], np.concatenate(out, 1)])
+#: Share of pairs right at the threshold that the keys must find, measured on the sample.
+RECALL = 0.99
+#: The keys come from at least two rotations, and from no more than so many.
+ROTATIONS = 40
+
+
+def rotation(sample: np.ndarray, seed: int, rounds: int = 40) -> np.ndarray:
+    """A projection of centred vectors whose signs lose little of them; each seed gives another."""
+    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1]
+    turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(axes), len(axes))))[0]
+    own = sample @ axes
+    for _ in range(rounds):
+        u, _, v = np.linalg.svd(own.T @ np.where(own @ turn >= 0, 1.0, -1.0))
+        turn = u @ v
+    return axes @ turn
+
+
+def _partners(sample: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Up to 4,000 pairs of unit vectors at the given cosine: half differ in any direction, half as the sample's vectors do."""
+    rng = np.random.default_rng(0)
+    own = sample[rng.permutation(len(sample))[:2000]]
+    away = np.concatenate([rng.normal(size=own.shape), sample[rng.integers(0, len(sample), len(own))] - sample[rng.integers(0, len(sample), len(own))]])
+    own = np.concatenate([own, own])
+    away -= (away * own).sum(1, keepdims=True) * own
+    size = np.linalg.norm(away, axis=1, keepdims=True)
+    usable = size[:, 0] > 1e-9
+    return own[usable], cosine * own[usable] + math.sqrt(1 - cosine**2) * away[usable] / size[usable]
+
+
+def learn(sample: np.ndarray, cosine: float, bits: int) -> tuple[np.ndarray, np.ndarray, int, float]:
+    """Mean, projections, number of keys of ``bits`` bits, and the most bits in which codes of a near pair differ.
+
+    Rotations are added until the keys find ``RECALL`` of the pairs at the threshold, whatever the length of a key.
+    """
+    mean, (x, y) = sample.mean(0), _partners(sample, cosine)
+    turns, differ = [], np.zeros((len(x), 0), bool)
+    for seed in range(ROTATIONS):
+        turns.append(rotation(sample - mean, seed))
+        differ = np.concatenate([differ, ((x - mean) @ turns[-1] >= 0) != ((y - mean) @ turns[-1] >= 0)], 1)
+        tables = differ.shape[1] // bits
+        each = differ[:, : tables * bits].reshape(len(x), tables, bits).sum(2)
+        if seed and (not len(x) or (each <= 1).any(1).mean() >= RECALL):
+            break
+    # Five standard deviations are let through, of the measured pairs or of a share of angle / pi, whichever is more.
+    share, width = math.acos(cosine) / math.pi, tables * bits
+    total = each.sum(1) if len(x) else np.zeros(1)
+    reach = max(share * width + 5 * math.sqrt(width * share * (1 - share)), total.mean() + 5 * total.std())
+    return mean, np.concatenate(turns, 1), tables, float(reach)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000, key: str = "vec_id", vector: str = "embedding", bits: int | None = None) -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     ``n_links`` counts the other rows with at least ``cosine``; ``component_id`` is the smallest key that links
     reach. Vectors that are null, empty, zero or hold null or non-finite parts link with nothing, nor do those
     of another length than the sample's commonest. ``sample`` vectors, those with the smallest hashes of their
-    keys, teach the rotations; all vectors are indexed and searched.
+    keys, teach the rotations; all vectors are indexed and searched. ``bits`` is the length of a key, by default
+    about the logarithm of the number of vectors; it changes the time taken, not the share of links found.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     usable = F.expr("forall(v, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(v, x -> x != 0)")
@@ -59,17 +96,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
     sizes = [len(r.v) for r in seen]
     dims = max(sorted(set(sizes)), key=sizes.count)
     matrix = np.array([r.v for r in seen if len(r.v) == dims])
-    model = rotations(matrix / np.linalg.norm(matrix / np.abs(matrix).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(matrix).max(1, keepdims=True))
+    unit = matrix / np.linalg.norm(matrix / np.abs(matrix).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(matrix).max(1, keepdims=True)
     distinct = distinct.where(F.col("size") == dims)
-    bits = min(2 * dims, max(8, min(20, round(math.log2(max(2, distinct.count()))))))
-    tables = 2 * dims // bits
+    bits = min(2 * dims, bits or max(8, min(20, round(math.log2(max(2, distinct.count()))))))
+    mean, turns, tables, reach = learn(unit, cosine, bits)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = _matrix(batch.column(1))
             own /= np.abs(own).max(1, keepdims=True)
             own /= np.linalg.norm(own, axis=1, keepdims=True)
-            signs = (own - model[0, :dims]) @ model[1:] >= 0
+            signs = (own - mean) @ turns >= 0
             keys = signs[:, : tables * bits].reshape(len(own), tables, bits) @ (1 << np.arange(bits))
             ends = pa.array(np.arange(len(own) + 1, dtype=np.int32) * tables)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(keys.ravel().astype(np.int32)))], ["id", "code"])
@@ -81,9 +118,6 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
     probes = probes.select("a", "code_a", "table", "own", F.explode(flips).alias("flip")).withColumn("key", F.col("own").bitwiseXOR(F.col("flip")))
     differ = [F.bit_count(F.col("code_a")[t].bitwiseXOR(F.col("code_b")[t])) for t in range(tables)]
     first = F.coalesce(*[F.when(d <= 1, F.lit(t)) for t, d in enumerate(differ)])
-    # A pair at the threshold differs in a share of angle / pi of the bits; five standard deviations are let through.
-    share, width = math.acos(cosine) / math.pi, tables * bits
-    reach = share * width + 5 * math.sqrt(width * share * (1 - share))
     pairs = probes.join(stored, ["table", "key"]).where((F.col("a") < F.col("b")) & (first == F.col("table")) & (sum(differ[1:], differ[0]) <= reach))
     pairs = pairs.select("a", "b")
 

@@ -65,3 +65,15 @@ def test_near_vectors_recall_and_odd_rows(spark):
     assert np.mean([got[i].component_id == root[i] for i in root]) > 0.98
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_long_keys_find_near_vectors_around_a_common_mean(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    own = unit(unit(rng.normal(size=(1, 64))) + unit(rng.normal(size=(1000, 64))))
+    away = rng.normal(size=own.shape)
+    away = unit(away - (away * own).sum(1, keepdims=True) * own)
+    vectors = np.concatenate([own, 0.952 * own + np.sqrt(1 - 0.952**2) * away])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(table, bits=20).collect()}
+    assert sum(got.values()) >= 0.97 * 2000
