@@ -40,9 +40,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = contaminated(docs.where("doc_id is not null"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of a benchmark item; each is searched by its own text, with an id or without."""
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = contaminated(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key="row_key")
+    return keyed.join(found.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 sys.path.insert(0, str(Path(__file__).parent))
 from brute import groups, words
 
+from corpus_pipeline import drop_contaminated
 from ledgerloom.llm.decontamination import contaminated
 from ledgerloom.llm.embeddings import near_vectors
 
@@ -48,6 +49,14 @@ def test_benchmark_passages_with_moved_parts_are_found(spark):
     assert {r.doc_id: (r.start, round(r.similarity, 9)) for r in got} == {0: (30, round(52 / 60, 9)), 1: (0, round(52 / 60, 9)), 2: (60, round(52 / 60, 9)), 3: (30, round(55 / 57, 9))}
 
 
+def test_documents_without_an_id_are_searched_for_benchmark_passages(spark, scratch):
+    item, clean = (" ".join(f"{name}{i}" for i in range(20)) for name in "ab")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    documents = spark.createDataFrame([(None, item), (None, clean), (None, None), (1, item), (2, clean)], "doc_id long, text string")
+    kept = {tuple(r) for r in drop_contaminated(spark, documents, scratch).collect()}
+    assert kept == {(None, clean), (None, None), (2, clean)}
+
+
 def test_near_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 64))
