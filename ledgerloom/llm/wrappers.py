@@ -4,7 +4,8 @@ A page is a stream of block elements and text slots. Equal neighbours fold into
 a short outline; pages of one template share it. The outlines of a host are aligned one after another:
 what only some have becomes optional, what any repeats becomes repeated, and texts become slots. The
 result is a union-free regular expression, the host's wrapper. Each slot is main text or not by the elements
-around it in the wrapper, and every page is read by the slots of its outline.
+around it in the wrapper, and every page is read by the slots of its outline. Texts are not compared between
+pages: a menu or notice in a plain block, with no telling name and no article or main element on the page, stays.
 """
 
 from __future__ import annotations
