@@ -8,6 +8,9 @@ Good-Turing counts give to unseen words, so the probabilities of all words, the
 Texts are read once into *shelves*: documents of some megabytes with their distinct words and the
 place of each token among them. Counts travel by distinct word and shelf, not by token. Expected counts of
 a training round are summed across partitions; only the model, whose size is fixed, reaches the driver.
+
+Training takes texts in segments of 512 tokens, each a sequence of its own: transitions across a cut are not
+counted and every segment counts as a start. Likelihoods are computed over whole texts.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from ledgerloom.llm.words import run_hashes, words_of
 
 KINDS = 2048
 RARE, END = KINDS, KINDS + 1
-#: The end of a text as a word; a longer run of segments only shortens the numpy loops of training.
+#: The end of a text as a word, and the tokens of a training sequence: longer texts are cut, which keeps the numpy loops short.
 END_WORD, SEGMENT = 0, 512
 SHELF = "shelf long, ids array<long>, held array<boolean>, lengths array<int>, words array<long>, kinds array<int>, codes binary"
 
