@@ -3,7 +3,8 @@
 The graph spells the corpus: its nodes are 25-word runs and its edges the text between them. Every
 50-word window has the 25-word run with the smallest hash as its node; consecutive windows with the same
 node form one edge, a nonbranching path of windows that is stored once as (node, hash of its words). Equal
-passages are cut into equal edges wherever they stand, except at their two ends.
+passages are cut into equal edges wherever they stand, except at their two ends. Paths are thus cut by the smallest
+hashes within each text, not compacted by joins over all 25-word runs: no row for every word has to be shuffled.
 
 * An edge that an earlier document has too is repeated as a whole: one join finds all of its windows.
 * A node with several different edges is a branch: passages begin, end or differ there. Only the first
