@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.llm.encoding import slices
 from ledgerloom.llm.files import saved
-from ledgerloom.llm.words import Words, run_hashes, words_of
+from ledgerloom.llm.words import Words, joined, run_hashes, words_of
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,19 +109,6 @@ def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
     return edges.where("owner < id").select("row", "start", "n").union(single).groupBy("row").agg(place.alias("spans"))
 
 
-def _kept(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
-    """The words at ``starts`` to ``ends`` joined by one space."""
-    if not len(starts):
-        return b""
-    base = starts[0]
-    change = np.zeros(ends[-1] - base + 2, dtype=np.int8)
-    change[starts - base] = 1
-    change[ends - base + 1] -= 1
-    out = np.append(data[base : ends[-1]], np.uint8(32))
-    out[ends - base] = 32
-    return out[np.cumsum(change[:-1], dtype=np.int8) > 0][:-1].tobytes()
-
-
 def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows of ``documents`` with ``n_words``, ``n_removed`` and ``kept_text``, the words that stay.
 
@@ -155,7 +142,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, key: str = "doc_id",
                         starts, ends = starts[stay], ends[stay]
                     n_words.append(end - first)
                     n_removed.append(end - first - len(starts))
-                    kept.append(_kept(words.data, starts, ends))
+                    kept.append(joined(words.data, starts, ends))
             columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], schema.names)
 

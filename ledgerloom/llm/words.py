@@ -86,3 +86,21 @@ def shingle_set(words: Words, text: int, size: int) -> np.ndarray:
     if end == first:
         return np.zeros(0, np.int64)
     return np.unique(words.windows(min(size, end - first), first, end).view(np.int64))
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The words at ``starts`` to ``ends`` joined by one space."""
+    if not len(starts):
+        return b""
+    base = starts[0]
+    change = np.zeros(ends[-1] - base + 2, dtype=np.int8)
+    change[starts - base] = 1
+    change[ends - base + 1] -= 1
+    out = np.append(data[base : ends[-1]], np.uint8(32))
+    out[ends - base] = 32
+    return out[np.cumsum(change[:-1], dtype=np.int8) > 0][:-1].tobytes()
+
+
+def byte_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes ``data[start:end]``."""
+    return run_hashes(_BYTE[np.frombuffer(data, np.uint8)], starts, ends)
