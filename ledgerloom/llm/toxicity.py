@@ -24,36 +24,43 @@ _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[[9, 10, 11, 12, 13]] = 32
 _BUCKETS = 1 << 22
+#: Bytes of text hashed at once; bounds memory only.
+AT_ONCE = 1 << 20
 
 
-def _hashed(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Byte bounds of the texts and, for each order, the 32-bit hash of the n-gram at every byte."""
+def _hashed(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each order in turn, with the byte bounds of the texts and the 32-bit hash of the n-gram at every byte."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at[0] : at[-1]]
-    at = at - at[0]
     data = _LOWER[data] + np.uint32(1)
-    out, running = [], np.zeros(len(data), np.uint32)
+    running = np.zeros(len(data), np.uint32)
     for order in range(1, max(ORDERS) + 1):
         running = running[: len(data) - order + 1] * np.uint32(0x01000193) + data[order - 1 :]
         if order in ORDERS:
             mixed = (running ^ (running >> np.uint32(15))) * np.uint32(0x2C1B3C6D + 2 * order)
-            out.append(mixed ^ (mixed >> np.uint32(13)))
-    return at, out
+            yield order, at - at[0], mixed ^ (mixed >> np.uint32(13))
 
 
-def present(texts: pa.Array, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, n-gram) pairs whose n-gram falls in a marked bucket, in order."""
-    pairs = [np.zeros(0, np.uint64)]
-    for a, b in slices(texts):
-        at, hashed = _hashed(texts.slice(a, b - a))
-        for order, own in zip(ORDERS, hashed, strict=True):
+def present(texts: pa.Array, bucket: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct pairs of text and n-gram whose n-gram falls in a marked bucket, a slice of the texts and an order at a time."""
+    for a, b in slices(texts, AT_ONCE):
+        for order, at, own in _hashed(texts.slice(a, b - a)):
             place = np.flatnonzero(bucket[own >> np.uint32(10)])
             text = np.searchsorted(at, place, "right") - 1
             inside = place + order <= at[text + 1]
-            pairs.append(((text[inside] + a).astype(np.uint64) << np.uint64(32)) | own[place[inside]])
-    pairs = np.unique(np.concatenate(pairs))
-    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            pairs = np.unique((text[inside].astype(np.uint64) << np.uint64(32)) | own[place[inside]])
+            yield (pairs >> np.uint64(32)).astype(np.int64) + a, (pairs & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+
+
+def _known(features: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``present``, for the n-grams in ``features`` (in order), each named by its place there."""
+    bucket = np.zeros(_BUCKETS, dtype=bool)
+    bucket[features >> np.uint32(10)] = True
+    for text, gram in present(texts, bucket) if len(features) else ():
+        at = np.minimum(np.searchsorted(features, gram), len(features) - 1)
+        known = features[at] == gram
+        yield text[known], at[known]
 
 
 @dataclass
@@ -67,13 +74,8 @@ class Model:
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of each text to be toxic; a text without known n-grams gets the intercept's."""
         total = np.full(len(texts), self.intercept)
-        if len(self.features):
-            bucket = np.zeros(_BUCKETS, dtype=bool)
-            bucket[self.features >> np.uint32(10)] = True
-            text, gram = present(texts, bucket)
-            at = np.minimum(np.searchsorted(self.features, gram), len(self.features) - 1)
-            known = self.features[at] == gram
-            total += np.bincount(text[known], self.weights[at[known]], len(texts))
+        for text, at in _known(self.features, texts):
+            total += np.bincount(text, self.weights[at], len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -92,22 +94,23 @@ def fit(texts: pa.Array, labels: np.ndarray, least: float = 5.0, penalty: float
     intercept = float(np.log((n_toxic + 0.5) / (n_clean + 0.5)))
     if not n_toxic or not n_clean:
         return Model(np.zeros(0, np.uint32), np.zeros(0), intercept)
-    counts = np.zeros((2, _BUCKETS), dtype=np.int32)
+    counts = np.zeros((2, _BUCKETS), dtype=np.int64)
     # All occurrences, by bucket, tell which n-grams are worth an exact count of the texts that have them.
-    for a, b in slices(texts, 32 << 20):
-        at, hashed = _hashed(texts.slice(a, b - a))
-        toxic = np.repeat(labels[a:b], np.diff(at))
-        for own in hashed:
+    for a, b in slices(texts, AT_ONCE):
+        for _, at, own in _hashed(texts.slice(a, b - a)):
+            toxic = np.repeat(labels[a:b], np.diff(at))[: len(own)]
             for k in (0, 1):
-                counts[k] += np.bincount(own[toxic[: len(own)] == k] >> np.uint32(10), minlength=_BUCKETS).astype(np.int32)
+                np.add.at(counts[k], own[toxic == k] >> np.uint32(10), 1)
     bucket = _clear(counts[1], counts[0], int(counts[1].sum()), int(counts[0].sum()), 0.75 * least)[1]
-    text, gram = present(texts, bucket)
-    features, at = np.unique(gram, return_inverse=True)
-    toxic, total = np.bincount(at, labels[text], len(features)), np.bincount(at, minlength=len(features))
+    features, toxic, total = np.zeros(0, np.uint32), np.zeros(0), np.zeros(0)
+    for text, gram in present(texts, bucket):
+        features, at = np.unique(np.concatenate([features, gram]), return_inverse=True)
+        toxic = np.bincount(at, np.concatenate([toxic, labels[text]]), len(features))
+        total = np.bincount(at, np.concatenate([total, np.ones(len(text))]), len(features))
     ratio, clear = _clear(toxic, total - toxic, n_toxic, n_clean, least)
-    place = np.cumsum(clear) - 1
-    text, at = text[clear[at]], place[at[clear[at]]]
     features, ratio = features[clear], ratio[clear]
+    pairs = [(text.astype(np.int32), at.astype(np.int32)) for text, at in _known(features, texts)]
+    text, at = (np.concatenate([np.zeros(0, np.int32), *own]) for own in (zip(*pairs, strict=True) if pairs else ((), ())))
     value, weight = ratio[at], np.zeros(len(features))
     # Accelerated gradient steps; the step size follows from the largest squared length of a text's values.
     rate = 4 / (np.bincount(text, value**2, len(texts)).max(initial=0) + 1)

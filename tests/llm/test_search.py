@@ -64,7 +64,9 @@ def test_near_vectors_recall_and_odd_rows(spark):
     vectors = np.concatenate([base, near, near[:20], 3 * near[20:40]]).astype(np.float32)
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
     odd = [(5000, None, 1), (5001, [0.0] * 64, 1), (5002, [None] + [1.0] * 63, 1), (5003, [float("nan")] * 64, 1), (5004, [1.0, 2.0], 1), (5005, [], 1)]
-    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, n int")).collect()}
+    short = [(6000, [4.0, 3.0], 1), (6001, [4.01, 3.0], 1), (6002, [-3.0, 4.0], 1)]
+    got = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows + odd + short, "vec_id long, embedding array<float>, n int")).collect()}
+    assert [(got[i].n_links, got[i].component_id) for i, *_ in short] == [(1, 6000), (1, 6000), (0, 6002)]
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = np.triu(unit @ unit.T >= 0.95, 1)
     expected = linked.sum(0) + linked.sum(1)
