@@ -16,6 +16,8 @@ from ledgerloom.functions import parse_amount, parse_date, parse_whole_number
 from ledgerloom.functions.parse import run_time
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.staging import stage_orders
+from ledgerloom.session import work_dir
+from ledgerloom.sources.snapshots import store
 from ledgerloom.sources.tables import read_source
 
 REJECTED_COLUMNS = [
@@ -59,23 +61,30 @@ def rejection_reason() -> Column:
     )
 
 
-def classify_orders(
-    staged: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, dedupe: bool = True
-) -> DataFrame:
-    """Distinct staged rows with parsed values and ``rejection_reason`` (null for valid rows).
+def parsed_orders(staged: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct staged rows with their parsed date, quantity and amount.
 
     Rows are hash-partitioned by order_id once: the whole-row dedupe groups within those
     partitions and the fact load's per-order choice reuses them, so neither shuffles again.
-    Streams pass ``dedupe=False`` and remove repeats with watermarked state instead.
     """
     rows = staged.drop("processed_at")
     if dedupe:
         rows = rows.repartition("order_id").distinct()
-    rows = rows.withColumns({
+    return rows.withColumns({
         "order_date_parsed": parse_date(F.col("order_date")),
         "quantity_parsed": parse_whole_number(F.col("quantity")),
         "amount_parsed": parse_amount(F.col("amount")),
     })
+
+
+def classify_orders(
+    staged: DataFrame, customers: DataFrame, products: DataFrame, stores: DataFrame, dedupe: bool = True
+) -> DataFrame:
+    """Distinct staged rows with parsed values and ``rejection_reason`` (null for valid rows).
+
+    Streams pass ``dedupe=False`` and remove repeats with watermarked state instead.
+    """
+    rows = parsed_orders(staged, dedupe)
     rows = _known(rows, customers, "customer_id", "customer_known")
     rows = _known(rows, products, "product_id", "product_known")
     rows = _known(rows, stores, "store_id", "store_known")
@@ -93,8 +102,9 @@ def split_valid_rejected(classified: DataFrame, run_ts: datetime) -> tuple[DataF
     return valid, rejected
 
 
-def quarantine_orders_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Rejected order rows of the whole order extract."""
+def quarantine_orders_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                          run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the rejected rows of the whole order extract to ``rejected_orders`` and return the table as stored."""
     staged = stage_orders(read_source(spark, source_dir, "src_orders"), run_ts)
     classified = classify_orders(
         staged,
@@ -102,4 +112,4 @@ def quarantine_orders_job(spark: SparkSession, source_dir: str, run_ts: datetime
         read_source(spark, source_dir, "src_products"),
         read_source(spark, source_dir, "src_stores"),
     )
-    return split_valid_rejected(classified, run_ts)[1]
+    return store(split_valid_rejected(classified, run_ts)[1], root or work_dir(spark, "warehouse"), "rejected_orders")

@@ -11,7 +11,7 @@ import os
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.aggregate import ranked_top
@@ -172,28 +172,72 @@ def top_recent_customers(
     return ranked_top(totals, "customer_id", "total_sales", n).select("customer_id", "total_sales", "rank")
 
 
-def profit_by_region(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame, profit: Column | None = None) -> DataFrame:
-    """Sales and profit per store region.
+def cost_periods(product_costs: DataFrame) -> DataFrame:
+    """Each cost of a product with the time it holds: from ``valid_from`` until the day before the next one starts.
 
-    No source carries a cost, so the caller supplies the profit expression over the joined
-    sale (fact, store and product columns). The default is the margin over catalog value,
-    ``amount - quantity * price``; sales without a catalog price add no profit.
+    Repeated rows count once; of several costs from one day on, the highest holds. A null cost is an unknown one.
     """
-    if profit is None:
-        profit = F.col("amount") - F.col("quantity") * F.col("price")
+    starts = product_costs.groupBy("product_id", "valid_from").agg(F.max("unit_cost").alias("unit_cost"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return starts.withColumn("valid_until", following)
+
+
+def profit_by_region(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame, product_costs: DataFrame) -> DataFrame:
+    """Sales and profit per store region: the amount less the purchase cost on the day of the sale.
+
+    Sales without a known cost on that day count in ``total_sales`` and ``sales_count`` only; ``sales_without_cost``
+    says how many they are. A region without any known cost has no profit (null).
+    """
+    costs = cost_periods(product_costs).join(dim_product.select("product_id", "product_key"), "product_id")
+    sales = fact.join(dim_store.select("store_key", "region"), "store_key").select(
+        "region", F.col("product_key").alias("sold_key"), "amount", "quantity",
+        F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("sold_on"),
+    )
+    holds = (F.col("sold_key") == costs["product_key"]) & (F.col("valid_from") <= F.col("sold_on"))
+    holds &= F.col("valid_until").isNull() | (F.col("sold_on") < F.col("valid_until"))
     return (
-        fact.join(dim_store.select("store_key", "region"), "store_key")
-        .join(dim_product.select("product_key", "price"), "product_key")
+        sales.join(costs, holds, "left")
         .groupBy("region")
         .agg(
             _sum_money(F.col("amount"), "total_sales"),
-            _sum_money(profit, "total_profit"),
+            _sum_money(F.when(F.col("unit_cost").isNotNull(), F.col("amount") - F.col("quantity") * F.col("unit_cost")), "total_profit"),
             F.count(F.lit(1)).alias("sales_count"),
+            F.count_if(F.col("unit_cost").isNull()).alias("sales_without_cost"),
         )
         .orderBy(F.col("total_profit").desc_nulls_last(), F.col("region").asc_nulls_last())
     )
 
 
+def customer_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy again in each later month and how many are lost.
+
+    Only completed sales count. One row per cohort and month from it on in which anyone buys: ``active_customers`` buy
+    in that month, ``lost_customers`` neither then nor later. Each customer is reduced to months before months meet.
+    """
+    bought = (
+        filter_status(fact)
+        .join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+        .select("customer_id", month_of_key(F.col("date_key")).alias("month")).distinct()
+    )
+    own = Window.partitionBy("customer_id")
+    bought = bought.select("month", F.min("month").over(own).alias("cohort_month"), F.max("month").over(own).alias("last_month"))
+    # At most one row for each cohort, month and last month, whatever the number of customers.
+    counts = bought.groupBy("cohort_month", "month", "last_month").agg(F.count(F.lit(1)).alias("n"))
+    active = counts.groupBy("cohort_month", "month").agg(F.sum("n").alias("active_customers"))
+    ends = counts.where("month = last_month").groupBy("cohort_month", "last_month").agg(F.sum("n").alias("n"))
+    months = counts.select("month").distinct()
+    return (
+        ends.join(months, F.col("month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.sum("n").alias("cohort_size"), F.coalesce(F.sum(F.when(F.col("last_month") < F.col("month"), F.col("n"))), F.lit(0)).alias("lost_customers"))
+        .join(active, ["cohort_month", "month"], "left")
+        .select(
+            "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
+            F.coalesce("active_customers", F.lit(0)).alias("active_customers"), "lost_customers",
+        )
+    )
+
+
 def sales_as_of(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each sale with the customer version valid at the start of its order date.
 
@@ -285,7 +329,12 @@ def top_recent_customers_job(spark: SparkSession, source_dir: str, as_of: date =
 
 def profit_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = star_from(spark, source_dir)
-    return profit_by_region(s.fact, s.dim_store, s.dim_product)
+    return profit_by_region(s.fact, s.dim_store, s.dim_product, read_source(spark, source_dir, "product_costs"))
+
+
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = star_from(spark, source_dir)
+    return customer_retention(s.fact, s.dim_customer)
 
 
 def sales_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:

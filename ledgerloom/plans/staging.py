@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import capitalize_first, lower_text, title_words, trim_ws
 from ledgerloom.functions.parse import run_time
 from ledgerloom.plans import DEFAULT_RUN_TS
+from ledgerloom.session import work_dir
+from ledgerloom.sources.snapshots import store
 from ledgerloom.sources.tables import read_source
 
 
@@ -60,17 +62,28 @@ def stage_stores(stores: DataFrame, run_ts: datetime) -> DataFrame:
     )
 
 
-def stage_orders_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return stage_orders(read_source(spark, source_dir, "src_orders"), run_ts)
+# Jobs of the whole extract: write the staged table under ``root`` and return it as stored.
 
 
-def stage_customers_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return stage_customers(read_source(spark, source_dir, "src_customers"), run_ts)
+def stage_orders_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                 run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    staged = stage_orders(read_source(spark, source_dir, "src_orders"), run_ts)
+    return store(staged, root or work_dir(spark, "warehouse"), "stg_orders")
 
 
-def stage_products_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return stage_products(read_source(spark, source_dir, "src_products"), run_ts)
+def stage_customers_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                 run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    staged = stage_customers(read_source(spark, source_dir, "src_customers"), run_ts)
+    return store(staged, root or work_dir(spark, "warehouse"), "stg_customers")
 
 
-def stage_stores_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return stage_stores(read_source(spark, source_dir, "src_stores"), run_ts)
+def stage_products_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                 run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    staged = stage_products(read_source(spark, source_dir, "src_products"), run_ts)
+    return store(staged, root or work_dir(spark, "warehouse"), "stg_products")
+
+
+def stage_stores_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                 run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    staged = stage_stores(read_source(spark, source_dir, "src_stores"), run_ts)
+    return store(staged, root or work_dir(spark, "warehouse"), "stg_stores")

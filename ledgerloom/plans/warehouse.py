@@ -1,22 +1,24 @@
 """The warehouse load: stage -> quarantine -> dimensions -> fact -> audit, written layer by layer.
 
-Tables are Parquet folders under a warehouse root (see ``sources.layers``). Each write is
-observed, so the audit counts come from the write itself rather than from another pass.
-Dimensions are rebuilt from every source version with keys in natural-key order, so a rerun
-writes identical rows; the fact is insert-only (anti-join on order_id) with new keys above
-the stored maximum, so a rerun appends nothing.
+Every table is written to a new folder and published when its layer is complete (see ``sources.snapshots``), so a
+load that stops never shows half a table and never loses stored keys. Each write is observed: the audit counts come
+from the write itself. Dimension members keep their keys; the fact is insert-only, with new keys above the stored
+maximum, so a rerun appends nothing; rejects of earlier deliveries stay. A load that fails leaves its audit rows too,
+and the next run completes it.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parse import run_time
-from ledgerloom.operators.dedupe import top_row_per_key
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.dimensions import dim_customer_scd2, dim_date, dim_product_scd1, dim_store_insert
@@ -24,8 +26,9 @@ from ledgerloom.plans.fact import FACT_COLUMNS, choose_order_rows, load_fact, re
 from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
 from ledgerloom.plans.staging import stage_customers, stage_orders, stage_products, stage_stores
 from ledgerloom.plans.star import Sources, read_sources
-from ledgerloom.session import checkpoint_root, path_exists, work_dir
-from ledgerloom.sources.layers import read_table, table_location
+from ledgerloom.session import checkpoint_root, work_dir
+from ledgerloom.sources.layers import read_table
+from ledgerloom.sources.snapshots import publish, read_version, replace_days, snapshot, store, write_version
 from ledgerloom.sources.tables import read_source
 
 PIPELINE = "retail_warehouse_load"
@@ -39,20 +42,6 @@ AUDIT_SCHEMA = (
 )
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> int:
-    """Write ``df`` and return the number of rows written, observed during the write."""
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
-
-def _read_or_none(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    return read_table(spark, root, table) if path_exists(spark, table_location(root, table)) else None
-
-
 def audit_status(input_count: int, output_count: int, rejected_count: int) -> str:
     if output_count + rejected_count > input_count or min(input_count, output_count, rejected_count) < 0:
         return "FAILED"
@@ -60,83 +49,107 @@ def audit_status(input_count: int, output_count: int, rejected_count: int) -> st
 
 
 def run_warehouse(
-    spark: SparkSession, src: Sources, root: str, run_ts: datetime = DEFAULT_RUN_TS, pipeline: str = PIPELINE
+    spark: SparkSession, src: Sources, root: str, run_ts: datetime = DEFAULT_RUN_TS, pipeline: str = PIPELINE,
+    check_fact: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Load every layer under ``root`` and return (table_name, record_count) of the written tables."""
-    checkpoint_root(spark)
-    def loc(t: str) -> str:
-        return table_location(root, t)
-
-    # Stage: every source row, cleaned and stamped.
-    n_source = _write(stage_orders(src.orders, run_ts), loc("stg_orders"))
-    n_staged_entities = (
-        _write(stage_customers(src.customers, run_ts), loc("stg_customers"))
-        + _write(stage_products(src.products, run_ts), loc("stg_products"))
-        + _write(stage_stores(src.stores, run_ts), loc("stg_stores"))
-    )
-    stg_orders, stg_customers, stg_products, stg_stores = (
-        read_table(spark, root, t) for t in ("stg_orders", "stg_customers", "stg_products", "stg_stores")
-    )
+    """Load every layer under ``root`` and return (table_name, record_count) of the written tables.
 
-    # Quarantine against the staged lookups.
-    classified = classify_orders(stg_orders, stg_customers, stg_products, stg_stores).persist()
-    # Count distinct and valid rows while the rejected rows are written: no extra pass.
-    split_obs = Observation()
-    observed = classified.observe(
-        split_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("rejection_reason").isNull()).alias("valid")
-    )
-    valid, rejected = split_valid_rejected(classified, run_ts)
-    n_rejected = _write(split_valid_rejected(observed, run_ts)[1], loc("rejected_orders"))
-    n_distinct, n_valid = int(split_obs.get["rows"]), int(split_obs.get["valid"])
-
-    # Dimensions, complete before the fact. Stored members keep their keys; a new table version
-    # is checkpointed (lineage cut) before it replaces the files it was computed from.
-    def replace(table: str, build) -> int:
-        existing = _read_or_none(spark, root, table)
-        new = build(existing)
-        return _write(new.checkpoint() if existing is not None else new, loc(table))
-
-    n_dims = replace("dim_customer", lambda old: dim_customer_scd2(stg_customers, old))
-    n_dims += replace("dim_product", lambda old: dim_product_scd1(stg_products, old))
-    n_dims += replace("dim_store", lambda old: dim_store_insert(stg_stores, run_ts, old))
-    old_dates = _read_or_none(spark, root, "dim_date")
-    dates = dim_date(stg_orders)
-    if old_dates is not None:
-        dates = old_dates.unionByName(dates.join(old_dates.select("date_key"), "date_key", "left_anti")).checkpoint()
-    _write(dates, loc("dim_date"))
-    dc, dp, ds = (read_table(spark, root, t) for t in ("dim_customer", "dim_product", "dim_store"))
-
-    # Fact: insert only orders not loaded before; keys continue above the stored maximum.
-    loaded = _read_or_none(spark, root, "fct_sales")
-    start = 1
-    if loaded is not None:
-        start = (loaded.agg(F.max("sales_key")).collect()[0][0] or 0) + 1
-    new_rows = load_fact(valid, dc, dp, ds, loaded=loaded, start_key=start).withColumn(
-        "order_month", (F.col("date_key") / 100).cast("int")
-    )
-    n_fact = _write(new_rows, loc("fct_sales"), mode="append", partition_by="order_month")
-    classified.unpersist()
-
-    append_audit(spark, root, pipeline, run_ts, [
-        ("Source", n_source, n_source, 0, "source rows read"),
-        ("Staging", n_source, n_source, 0, "rows cleaned and stamped"),
-        ("Rejected", n_distinct, n_valid, n_rejected, "distinct staged rows split into valid and rejected"),
-        ("Dimensions", n_staged_entities, n_dims, 0, "customer, product and store members"),
-        ("Fact", n_valid, n_fact, 0, "new orders loaded"),
-    ])
+    ``check_fact`` may wrap the new fact rows in a last check that raises on a bad row. Whatever stops the load, the
+    layers before it stay published, the failing one is audited as FAILED with no output, and the error is raised.
+    """
+    checkpoint_root(spark)
+    layers: list[tuple] = []
+    classified = None
+    entered = ("Source", 0)
+    try:
+        # Stage: every source row, cleaned and stamped.
+        staged = {
+            "stg_orders": stage_orders(src.orders, run_ts), "stg_customers": stage_customers(src.customers, run_ts),
+            "stg_products": stage_products(src.products, run_ts), "stg_stores": stage_stores(src.stores, run_ts),
+        }
+        written = {t: write_version(df, root, t) for t, df in staged.items()}
+        publish(spark, root, {t: [entry] for t, (entry, _) in written.items()})
+        n_source = written["stg_orders"][1]
+        layers.append(("Source", n_source, n_source, 0, "source rows read"))
+        layers.append(("Staging", n_source, n_source, 0, "rows cleaned and stamped"))
+        stg_orders, stg_customers, stg_products, stg_stores = (read_table(spark, root, t) for t in staged)
+
+        # Quarantine against the staged lookups.
+        entered = ("Rejected", n_source)
+        classified = classify_orders(stg_orders, stg_customers, stg_products, stg_stores).persist()
+        # Count distinct and valid rows while the rejected rows are written: no extra pass.
+        split_obs = Observation()
+        observed = classified.observe(
+            split_obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("rejection_reason").isNull()).alias("valid")
+        )
+        valid = split_valid_rejected(classified, run_ts)[0]
+        rejects, n_rejected = write_version(split_valid_rejected(observed, run_ts)[1], root, "rejected_orders")
+        n_distinct, n_valid = int(split_obs.get["rows"]), int(split_obs.get["valid"])
+        days = [str(r[0]) for r in stg_orders.select("batch_date").distinct().orderBy("batch_date").collect()]
+        earlier = snapshot(spark, root).get("rejected_orders", [])
+        publish(spark, root, {"rejected_orders": replace_days(earlier, rejects, days)})
+        layers.append(("Rejected", n_distinct, n_valid, n_rejected, "distinct staged rows split into valid and rejected"))
+
+        # Dimensions, complete before the fact and published together. Stored members keep their keys.
+        n_entities = sum(written[t][1] for t in ("stg_customers", "stg_products", "stg_stores"))
+        entered = ("Dimensions", n_entities)
+        old = {t: read_version(spark, root, t) for t in ("dim_customer", "dim_product", "dim_store", "dim_date")}
+        dates = dim_date(stg_orders)
+        if old["dim_date"] is not None:
+            dates = old["dim_date"].unionByName(dates.join(old["dim_date"].select("date_key"), "date_key", "left_anti"))
+        members = {
+            "dim_customer": dim_customer_scd2(stg_customers, old["dim_customer"]),
+            "dim_product": dim_product_scd1(stg_products, old["dim_product"]),
+            "dim_store": dim_store_insert(stg_stores, run_ts, old["dim_store"]),
+            "dim_date": dates,
+        }
+        written = {t: write_version(df, root, t) for t, df in members.items()}
+        publish(spark, root, {t: [entry] for t, (entry, _) in written.items()})
+        n_dims = sum(n for t, (_, n) in written.items() if t != "dim_date")
+        layers.append(("Dimensions", n_entities, n_dims, 0, "customer, product and store members"))
+
+        # Fact: insert only orders not loaded before; keys continue above the stored maximum.
+        entered = ("Fact", n_valid)
+        loaded = read_version(spark, root, "fct_sales")
+        start = 1 if loaded is None else (loaded.agg(F.max("sales_key")).collect()[0][0] or 0) + 1
+        dc, dp, ds = (read_table(spark, root, t) for t in ("dim_customer", "dim_product", "dim_store"))
+        new_rows = with_order_month(load_fact(valid, dc, dp, ds, loaded=loaded, start_key=start))
+        if check_fact:
+            new_rows = check_fact(new_rows)
+        entry, n_fact = write_version(new_rows, root, "fct_sales", partition_by="order_month")
+        if n_fact or loaded is None:
+            publish(spark, root, {"fct_sales": [*snapshot(spark, root).get("fct_sales", []), entry]})
+        layers.append(("Fact", n_valid, n_fact, 0, "new orders loaded"))
+    except Exception as error:
+        layers.append((*entered, 0, 0, f"stopped by {type(error).__name__}"))
+        append_audit(spark, root, pipeline, run_ts, layers, failed=True)
+        raise
+    finally:
+        if classified is not None:
+            classified.unpersist()
+    append_audit(spark, root, pipeline, run_ts, layers)
     return table_counts(spark, root)
 
 
-def append_audit(spark: SparkSession, root: str, pipeline: str, run_ts: datetime, layers: list[tuple]) -> None:
-    """Append one audit row per layer, after the layer writes; ids continue the stored maximum."""
-    path = table_location(root, "pipeline_audit")
-    existing = _read_or_none(spark, root, "pipeline_audit")
-    start = 1 if existing is None else (existing.agg(F.max("audit_id")).collect()[0][0] or 0) + 1
+def with_order_month(fact: DataFrame) -> DataFrame:
+    """Fact rows with the month (yyyymm) that the stored table is partitioned by."""
+    return fact.withColumn("order_month", (F.col("date_key") / 100).cast("int"))
+
+
+def append_audit(spark: SparkSession, root: str, pipeline: str, run_ts: datetime, layers: list[tuple],
+                 failed: bool = False) -> None:
+    """Append one audit row per layer, after the layer writes; ids continue the stored maximum.
+
+    With ``failed``, the last layer is the one that stopped the load.
+    """
+    start = (read_table(spark, root, "pipeline_audit").agg(F.max("audit_id")).collect()[0][0] or 0) + 1
     rows = [
-        (start + i, pipeline, layer, i_n, o_n, r_n, audit_status(i_n, o_n, r_n), run_ts, comment)
+        (start + i, pipeline, layer, i_n, o_n, r_n,
+         "FAILED" if failed and i == len(layers) - 1 else audit_status(i_n, o_n, r_n), run_ts, comment)
         for i, (layer, i_n, o_n, r_n, comment) in enumerate(layers)
     ]
-    spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(path)
+    entry, _ = write_version(spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1), root, "pipeline_audit")
+    publish(spark, root, {"pipeline_audit": [*snapshot(spark, root).get("pipeline_audit", []), entry]})
 
 
 def table_counts(spark: SparkSession, root: str, tables: list[str] = WRITTEN_TABLES) -> DataFrame:
@@ -214,11 +227,11 @@ def incremental_warehouse_runs_job(spark: SparkSession, source_dir: str, run_ts:
 
 
 def load_fact_priced(order_lines: DataFrame, fact: DataFrame, dim_product: DataFrame, run_ts: datetime,
-                     start_key: int = 1) -> DataFrame:
+                     loaded: DataFrame | None = None) -> DataFrame:
     """Order lines of loaded orders with surrogate keys and ``sales_amount = quantity x unit_price``.
 
     Lines whose order is not in the fact, whose product is unknown or null, or whose quantity
-    or unit price is null drop out.
+    or unit price is null drop out. Lines in ``loaded`` are not loaded again; new keys continue above its largest.
     """
     lines = order_lines.distinct().where(
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("product_id").isNotNull()
@@ -233,22 +246,26 @@ def load_fact_priced(order_lines: DataFrame, fact: DataFrame, dim_product: DataF
             run_time(run_ts).alias("load_date"),
         )
     )
-    keyed = assign_dense_keys(rows, "sales_key", ["order_id", "line_number", "product_key", "quantity", "unit_price"],
-                              start=start_key)
-    return keyed.select("sales_key", *[c for c in rows.columns])
+    line = ["order_id", "line_number", "product_key", "quantity", "unit_price"]
+    start = 1
+    if loaded is not None:
+        rows = rows.join(loaded.select(line), line, "left_anti")
+        start = (loaded.agg(F.max("sales_key")).collect()[0][0] or 0) + 1
+    return assign_dense_keys(rows, "sales_key", line, start=start).select("sales_key", *rows.columns)
 
 
-def load_fact_priced_job(spark: SparkSession, source_dir: str, target: str | None = None,
+def load_fact_priced_job(spark: SparkSession, source_dir: str, root: str | None = None,
                          run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Build the line-grain fact and append it to ``fact_sales`` under ``target``; return the appended rows."""
+    """Add the order lines not loaded before to the ``fact_sales`` table under ``root``; return the table."""
     from ledgerloom.plans.star import build_star
 
+    root = root or work_dir(spark, "warehouse")
     s = build_star(read_sources(spark, source_dir), run_ts, with_sales_key=False)
-    out = load_fact_priced(read_source(spark, source_dir, "order_lines"), s.fact, s.dim_product, run_ts)
-    target = target or work_dir(spark, "fact_sales")
-    path = os.path.join(target, "fact_sales")
-    _write(out, path, mode="append")
-    return spark.read.parquet(path).where(F.col("load_date") == run_time(run_ts))
+    loaded = read_version(spark, root, "fact_sales")
+    new = load_fact_priced(read_source(spark, source_dir, "order_lines"), s.fact, s.dim_product, run_ts, loaded)
+    entry, _ = write_version(new, root, "fact_sales")
+    publish(spark, root, {"fact_sales": [*snapshot(spark, root).get("fact_sales", []), entry]})
+    return read_version(spark, root, "fact_sales")
 
 
 def create_layers_job(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -281,26 +298,62 @@ def create_layers_job(spark: SparkSession, source_dir: str, root: str | None = N
     return out
 
 
-# Single-table jobs of the load, each over the whole source extract.
+# Single-table jobs of the load, each over the whole source extract: write the table, return it as stored.
 
 
-def dim_customer_scd2_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return dim_customer_scd2(stage_customers(read_source(spark, source_dir, "src_customers"), run_ts))
+def dim_customer_scd2_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                          run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = root or work_dir(spark, "warehouse")
+    staged = stage_customers(read_source(spark, source_dir, "src_customers"), run_ts)
+    return store(dim_customer_scd2(staged, read_version(spark, root, "dim_customer")), root, "dim_customer")
 
 
-def dim_product_scd1_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return dim_product_scd1(stage_products(read_source(spark, source_dir, "src_products"), run_ts))
+def dim_product_scd1_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = root or work_dir(spark, "warehouse")
+    staged = stage_products(read_source(spark, source_dir, "src_products"), run_ts)
+    return store(dim_product_scd1(staged, read_version(spark, root, "dim_product")), root, "dim_product")
 
 
-def dim_store_insert_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return dim_store_insert(stage_stores(read_source(spark, source_dir, "src_stores"), run_ts), run_ts)
+def dim_store_insert_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                         run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    root = root or work_dir(spark, "warehouse")
+    staged = stage_stores(read_source(spark, source_dir, "src_stores"), run_ts)
+    return store(dim_store_insert(staged, run_ts, read_version(spark, root, "dim_store")), root, "dim_store")
 
 
-def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_date(read_source(spark, source_dir, "src_orders"))
+def dim_date_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return store(dim_date(read_source(spark, source_dir, "src_orders")), root or work_dir(spark, "warehouse"), "dim_date")
 
 
-def load_fact_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def load_fact_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                  run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     from ledgerloom.plans.star import build_star
 
-    return build_star(read_sources(spark, source_dir), run_ts).fact
+    fact = with_order_month(build_star(read_sources(spark, source_dir), run_ts).fact)
+    stored = store(fact, root or work_dir(spark, "warehouse"), "fct_sales", partition_by="order_month")
+    return stored.select(FACT_COLUMNS)
+
+
+def recover_failed_load_job(spark: SparkSession, source_dir: str, root: str | None = None,
+                            run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """A recovery drill: one load is stopped while it writes the fact, the next one completes it.
+
+    Returns the audit rows of both runs: (run_no, layer_name, input_count, output_count, rejected_count, status).
+    """
+    root = root or work_dir(spark, "warehouse")
+    sources = read_sources(spark, source_dir)
+
+    def fail(rows: DataFrame) -> DataFrame:
+        stop = F.raise_error(F.lit("recovery drill: the fact load is stopped")).cast("bigint")
+        return rows.withColumn("sales_key", F.when(F.col("sales_key") % 2 == 1, stop).otherwise(F.col("sales_key")))
+
+    try:
+        run_warehouse(spark, sources, root, run_ts, check_fact=fail)
+    except (PySparkException, Py4JError) as error:
+        if "recovery drill" not in str(error):
+            raise
+    run_warehouse(spark, sources, root, run_ts)
+    audit = read_table(spark, root, "pipeline_audit")
+    run_no = F.ceil(F.col("audit_id") / 5).cast("int")
+    return audit.select(run_no.alias("run_no"), "layer_name", "input_count", "output_count", "rejected_count", "status")

@@ -36,12 +36,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 _EMPTY_MARK = "\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Headered CSV files with a given schema (types are inferred only when none is given).
 
-    An empty unquoted field reads as null and a quoted empty field ("") as empty text.
+    An empty unquoted field reads as null and a quoted empty field ("") as empty text. Where no field holds a line
+    break, ``line_breaks=False`` lets large files be split over tasks; otherwise each file is read by one.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARK)
+    reader = spark.read.options(**_CSV_OPTIONS | {"multiLine": str(line_breaks).lower()}).option("mode", "FAILFAST").option("emptyValue", _EMPTY_MARK)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     return df.select(*[

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from ledgerloom.session import path_exists
 
 # Typed layout of every warehouse table, by layer.
 LAYER_TABLES: dict[str, dict[str, str]] = {
@@ -55,7 +59,7 @@ def create_layers(spark: SparkSession, root: str, replace: bool = False, prefix:
     """Create missing layer databases and typed, empty tables under ``root``.
 
     Existing tables are kept unless ``replace`` is set, in which case they are dropped and
-    created empty. Returns (layer, table_name, action, location) per table.
+    created empty in a new folder; the old files stay where they are. Returns (layer, table_name, action, location) per table.
     """
     rows = []
     for layer, tables in LAYER_TABLES.items():
@@ -66,22 +70,39 @@ def create_layers(spark: SparkSession, root: str, replace: bool = False, prefix:
             if exists and not replace:
                 rows.append((layer, table, "kept", table_location(root, table)))
                 continue
+            path = table_location(root, table)
             if exists:
+                # Dropping a table with a location leaves its files, so the new table gets a folder of its own.
                 spark.sql(f"DROP TABLE {db}.{table}")
+                path = f"{path}-{uuid.uuid4().hex[:12]}"
             part = f" PARTITIONED BY ({PARTITIONS[table]})" if table in PARTITIONS else ""
             spark.sql(
-                f"CREATE TABLE {db}.{table} ({ddl}) USING parquet{part} LOCATION '{table_location(root, table)}'"
+                f"CREATE TABLE {db}.{table} ({ddl}) USING parquet{part} LOCATION '{path}'"
             )
-            rows.append((layer, table, "replaced" if exists else "created", table_location(root, table)))
+            rows.append((layer, table, "replaced" if exists else "created", path))
     return spark.createDataFrame(rows, "layer string, table_name string, action string, location string")
 
 
-def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A warehouse table read with its declared schema, so an empty table still has its columns."""
+def table_schema(table: str) -> T.StructType | None:
+    """The declared columns of a warehouse table, None for tables that no layer declares."""
     for tables in LAYER_TABLES.values():
         if table in tables:
-            return spark.read.schema(tables[table]).parquet(table_location(root, table))
-    raise KeyError(table)
+            return T._parse_datatype_string(tables[table])
+    return None
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A warehouse table read with its declared schema; one that was never loaded is empty.
+
+    Where loads publish their tables, only what the newest snapshot names counts; otherwise the table's own folder does.
+    """
+    from ledgerloom.sources.snapshots import read_version, snapshot
+
+    schema, path = table_schema(table), table_location(root, table)
+    if snapshot(spark, root):
+        published = read_version(spark, root, table, schema)
+        return spark.createDataFrame([], schema) if published is None else published
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def save_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: str | None = None) -> DataFrame:

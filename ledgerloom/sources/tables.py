@@ -38,6 +38,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("OrderId", L), ("CustomerId", L), ("OrderDate", S), ("Amount", S), ("City", S),
         ("PaymentMode", S), ("Channel", S), ("line_no", L),
     ),
+    "product_costs": _schema(("product_id", L), ("unit_cost", T.DecimalType(12, 2)), ("valid_from", D)),
     "file_arrivals": _schema(
         ("feed_name", S), ("business_date", D), ("file_name", S), ("arrived_at", TS), ("row_count", L), ("size_bytes", L)
     ),

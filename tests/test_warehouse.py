@@ -2,15 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.dimensions import dim_customer_scd2, dim_product_scd1, dim_store_insert
 from ledgerloom.plans.star import Sources, build_star
 from ledgerloom.plans.staging import stage_customers
-from ledgerloom.plans.warehouse import incremental_fact, run_daily_loads, run_warehouse, table_counts
+from ledgerloom.plans.warehouse import WRITTEN_TABLES, incremental_fact, load_fact_priced, run_daily_loads, run_warehouse, table_counts
 from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
 from ledgerloom.plans.staging import stage_orders, stage_products, stage_stores
-from ledgerloom.sources.layers import read_table, table_location
+from ledgerloom.sources.layers import create_layers, read_table, table_location
 from ledgerloom.operators.scd import scd3_current_previous, scd2_versions
 from tests import rows
 
@@ -132,3 +133,58 @@ def test_keys_survive_new_members_with_smaller_ids(spark, scratch):
             assert after[member] == key
         assert sorted(after.values()) == list(range(1, len(after) + 1))
         assert min(after[m] for m in after if m not in before[t]) > max(before[t].values())
+
+
+def contents(spark, root):
+    """All published rows of every table but the audit."""
+    return {t: sorted(map(tuple, read_table(spark, root, t).collect()), key=repr) for t in WRITTEN_TABLES}
+
+
+def test_a_stopped_load_is_audited_shows_no_partial_fact_and_is_completed_by_the_next(spark, scratch):
+    src, root = rows.sources(spark), f"{scratch}/stopped"
+    run_warehouse(spark, src, f"{scratch}/whole", RUN)
+
+    def bad_row(fact):
+        return fact.withColumn("amount", F.when(F.col("order_id") == 1002, F.raise_error(F.lit("bad row")).cast("decimal(14,2)")).otherwise(F.col("amount")))
+
+    with pytest.raises(Exception, match="bad row"):
+        run_warehouse(spark, src, root, RUN, check_fact=bad_row)
+    assert read_table(spark, root, "fct_sales").count() == 0 and read_table(spark, root, "dim_customer").count() > 0
+    run_warehouse(spark, src, root, RUN)
+    assert contents(spark, root) == contents(spark, f"{scratch}/whole")
+    audit = [tuple(r) for r in read_table(spark, root, "pipeline_audit").orderBy("audit_id").select("layer_name", "output_count", "status").collect()]
+    assert [a[2] for a in audit] == ["SUCCESS"] * 4 + ["FAILED"] + ["SUCCESS"] * 5
+    assert audit[4] == ("Fact", 0, "FAILED") and audit[9] == ("Fact", 5, "SUCCESS") and audit[:4] == audit[5:9]
+
+
+def test_rejects_of_earlier_deliveries_stay(spark, scratch):
+    src = rows.sources(spark)
+    days = sorted({r["batch_date"] for r in src.orders.select("batch_date").collect()})[:7]
+    run_daily_loads(spark, src, scratch, days, RUN)
+    expected = {(o, d) for o, d in ((1003, 2), (1004, 3), (1005, 4), (1006, 5), (1007, 6)) if dt.date(2024, 4, d) in days}
+    got = [(r.order_id, r.batch_date.day) for r in read_table(spark, scratch, "rejected_orders").collect()]
+    assert len(expected) >= 3 and sorted(got) == sorted(expected)
+    run_warehouse(spark, Sources(src.orders.where(F.col("batch_date").isin(days[3:6])), src.customers, src.products, src.stores), scratch, RUN)
+    assert sorted((r.order_id, r.batch_date.day) for r in read_table(spark, scratch, "rejected_orders").collect()) == sorted(expected)
+
+
+def test_a_second_load_of_order_lines_adds_only_new_ones(spark):
+    star = build_star(rows.sources(spark), RUN)
+    lines = rows.order_lines(spark)
+    first = load_fact_priced(lines.where("order_id <> 1000"), star.fact, star.dim_product, RUN)
+    second = load_fact_priced(lines, star.fact, star.dim_product, RUN, loaded=first)
+    assert {r.order_id for r in second.collect()} == {1000}
+    assert {r.sales_key for r in second.collect()} == {first.count() + 1, first.count() + 2}
+
+
+def test_layers_created_anew_are_empty(spark, scratch):
+    prefix = f"anew_{scratch[-6:].replace('-', '_').lower()}_"
+    create_layers(spark, scratch, prefix=prefix)
+    stores = stage_stores(rows.sources(spark).stores, RUN)
+    stores.write.insertInto(f"{prefix}stg.stg_stores")
+    load_fact = build_star(rows.sources(spark), RUN).fact.withColumn("order_month", F.lit(202403))
+    load_fact.write.insertInto(f"{prefix}fct.fct_sales")
+    create_layers(spark, scratch, prefix=prefix)
+    assert spark.table(f"{prefix}stg.stg_stores").count() == 3
+    assert {r.action for r in create_layers(spark, scratch, replace=True, prefix=prefix).collect()} == {"replaced"}
+    assert spark.table(f"{prefix}stg.stg_stores").count() == 0 and spark.table(f"{prefix}fct.fct_sales").count() == 0
