@@ -31,7 +31,7 @@ from ledgerloom.llm.files import saved
 from ledgerloom.llm.words import mixed, shingle_set, words_of
 
 #: Shingles in one chunk of a block: bounds the memory of a task, not the result.
-CHUNK = 1_000_000
+CHUNK = 400_000
 
 
 def needed(size: int, percent: int) -> int:
@@ -45,7 +45,7 @@ def extra(size: int) -> int:
 
 
 def _shingles(texts: pa.Array, shingle: int) -> Iterator[tuple[int, np.ndarray]]:
-    for a, b in slices(texts):
+    for a, b in slices(texts, 1 << 20):
         words = words_of(texts.slice(a, b - a), lower=True)
         for i in range(b - a):
             yield a + i, shingle_set(words, i, shingle)
