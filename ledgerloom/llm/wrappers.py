@@ -33,6 +33,8 @@ INLINE = frozenset(
 )
 #: Blocks that hold text but no other structure.
 LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote caption figcaption summary br hr".split())
+#: Headings belong to the text below them; their ids often name its subject, such as "search" or "related-work".
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and words of class, id and role names, that mark what is not main text.
 ASIDE = frozenset("head nav header footer aside form menu dialog".split())
 ASIDE_NAMES = frozenset(
@@ -51,6 +53,8 @@ def outline(html: str) -> tuple[list[str], list[Blocks]]:
     ``<name`` opens an element, ``>name`` closes it and ``name#`` holds text.
     """
     keys, blocks, text, leaf, count = [], [], [], "", 0
+    # The open leaf that is an aside, and how many elements are open inside it.
+    aside, inner = "", 0
 
     def end_block() -> None:
         nonlocal count
@@ -74,9 +78,21 @@ def outline(html: str) -> tuple[list[str], list[Blocks]]:
             text.append(" ")
             continue
         end_block()
-        if name in LEAVES and not (m[4] and _aside(_named(name, m[4]))):
+        if aside and name in LEAVES and not inner:
+            # A leaf that is an aside ends at its own end or where the next leaf begins.
+            keys.append(f">{aside}")
+            blocks.append([])
+            ended, aside = aside, ""
+            if m[2] and name == ended:
+                continue
+        if name in LEAVES and (m[2] and not inner or name in HEADINGS or not _aside(_named(name, m[4]))):
             leaf = "" if m[2] else name
             continue
+        if aside:
+            inner += -1 if m[2] else 1
+            aside = aside if inner >= 0 else ""
+        elif name in LEAVES and not m[2]:
+            aside, inner = name, 0
         leaf = ""
         keys.append(f">{name}" if m[2] else f"<{_named(name, m[4])}")
         blocks.append([])

@@ -69,3 +69,17 @@ def test_layout_names_around_the_article_do_not_drop_it():
         keys, blocks = outline(around.format(article + rest))
         kept = [text for own, main in zip(blocks, slots([keys])[0], strict=True) if main for _, text in own]
         assert kept == ["Title", "Body"], around
+
+
+def test_text_after_marked_headings_and_paragraphs_stays(spark):
+    cases = {
+        '<article><p>a</p><h2 id="search">b</h2><p>c</p></article>': "a\nb\nc",
+        '<article><p>a</p><p class="advert">x</p><p>c</p></article>': "a\nc",
+        '<article><p>a<p class="advert">x<p>c</article>': "a\nc",
+        '<article><ul><li>a<li class="share">x<li>c</ul><p>d</p></article>': "a\nc\nd",
+        '<article><ul><li class="comment">x<ul><li>y</li></ul></li><li>c</li></ul><p>d</p></article>': "c\nd",
+        '<article><ul><li>a</li><li class="share">x</ul><p>d</p></article>': "a\nd",
+    }
+    rows = [(i, f"http://h{i}.example/", html) for i, html in enumerate(cases)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == list(cases.values())
