@@ -159,13 +159,15 @@ def test_a_stopped_load_is_audited_shows_no_partial_fact_and_is_completed_by_the
 
 def test_rejects_of_earlier_deliveries_stay(spark, scratch):
     src = rows.sources(spark)
-    days = sorted({r["batch_date"] for r in src.orders.select("batch_date").collect()})[:7]
-    run_daily_loads(spark, src, scratch, days, RUN)
-    expected = {(o, d) for o, d in ((1003, 2), (1004, 3), (1005, 4), (1006, 5), (1007, 6)) if dt.date(2024, 4, d) in days}
-    got = [(r.order_id, r.batch_date.day) for r in read_table(spark, scratch, "rejected_orders").collect()]
-    assert len(expected) >= 3 and sorted(got) == sorted(expected)
-    run_warehouse(spark, Sources(src.orders.where(F.col("batch_date").isin(days[3:6])), src.customers, src.products, src.stores), scratch, RUN)
-    assert sorted((r.order_id, r.batch_date.day) for r in read_table(spark, scratch, "rejected_orders").collect()) == sorted(expected)
+    days = [dt.date(2024, 4, d) for d in (2, 3, 4)]
+
+    def load(*batch):
+        run_warehouse(spark, Sources(src.orders.where(F.col("batch_date").isin(*batch)), src.customers, src.products, src.stores), scratch, RUN)
+        return sorted((r.order_id, r.batch_date) for r in read_table(spark, scratch, "rejected_orders").collect())
+
+    assert load(*days[:2]) == [(1003, days[0]), (1004, days[1])]
+    # A day delivered again replaces its own rejects only.
+    assert load(*days[1:]) == [(1003, days[0]), (1004, days[1]), (1005, days[2])]
 
 
 def test_a_second_load_of_order_lines_adds_only_new_ones(spark):
