@@ -21,9 +21,12 @@ def top_row_per_key(df: DataFrame, keys: Sequence[str | Column], ordering: Seque
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def all_columns_desc(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:
-    """Every column descending with nulls last: a tie-break that makes any ordering total."""
-    return [F.col(c).desc_nulls_last() for c in df.columns if c not in exclude]
+def distinct_keyed_rows(df: DataFrame, key: str) -> DataFrame:
+    """Whole rows once, shuffled by ``key`` alone: a grouping by or join on ``key`` after it moves no row again.
+
+    Rows without a key join with nothing and are left out, so they don't pile up in one task.
+    """
+    return df.where(F.col(key).isNotNull()).repartition(key).distinct()
 
 
 def surplus_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -37,12 +40,3 @@ def surplus_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("surplus"),
         F.count_if(F.col("count") > 1).cast("bigint").alias("groups"),
     )
-
-
-def repeated_earlier(df: DataFrame, cols: Sequence[str], order_col: str) -> Column:
-    """Flag column: this row equals a row with a smaller ``order_col`` in all ``cols`` (nulls equal).
-
-    Computed with a window partitioned by the compared columns, so the work shuffles by value.
-    """
-    w = Window.partitionBy(*cols).orderBy(F.col(order_col).asc())
-    return F.row_number().over(w) > 1

@@ -11,7 +11,7 @@ from ledgerloom.functions import capitalize_first, matched_date_format, parse_am
 from ledgerloom.functions.parse import MONEY_DECIMAL, run_time, seconds_between
 from ledgerloom.operators import profile as P
 from ledgerloom.operators import quality as Q
-from ledgerloom.operators.dedupe import surplus_rows, top_row_per_key
+from ledgerloom.operators.dedupe import distinct_keyed_rows, surplus_rows, top_row_per_key
 from ledgerloom.operators.quantiles import approx_quantiles
 from ledgerloom.operators.scd import detect_changes, scd3_current_previous, scd2_versions
 from ledgerloom.plans.dimensions import CUSTOMER_ATTRS
@@ -327,7 +327,7 @@ def order_details_job(spark: SparkSession, source_dir: str) -> DataFrame:
     o = latest_orders(_src(spark, source_dir, "src_orders")).where(
         F.lower(trim_ws(F.col("order_status"))) == "completed"
     ).select("order_id", "customer_id")
-    lines = _src(spark, source_dir, "order_lines").distinct()
+    lines = distinct_keyed_rows(_src(spark, source_dir, "order_lines"), "order_id")
     c = latest_customers(_src(spark, source_dir, "src_customers")).select("customer_id", "customer_name")
     p = latest_products(_src(spark, source_dir, "src_products")).select("product_id", "product_name")
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.aggregate import ranked_top
+from ledgerloom.operators.dedupe import distinct_keyed_rows
 from ledgerloom.operators.rows import filter_status
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.star import star_from
@@ -74,9 +75,10 @@ def month_of_key(dk: Column) -> Column:
 
 
 def completed_line_sales(fact: DataFrame, dim_customer: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Counted lines of Completed orders with month and customer region (country).
+    """Completed orders with month, customer region (country) and the value of their counted lines.
 
-    Exact repeat lines count once; lines without a positive quantity or a unit price add nothing.
+    Exact repeat lines count once; lines without a positive quantity or a unit price add nothing, and orders without
+    a counted line are left out. Lines are shuffled once, by order: repeats, sums and the join share that partitioning.
     """
     orders = (
         filter_status(fact)
@@ -84,9 +86,9 @@ def completed_line_sales(fact: DataFrame, dim_customer: DataFrame, order_lines:
         .select("order_id", "region", month_of_key(F.col("date_key")).alias("sales_month"))
     )
     lines = (
-        order_lines.distinct()
-        .where((F.col("quantity") > 0) & F.col("unit_price").isNotNull())
-        .select("order_id", (F.col("quantity") * F.col("unit_price")).alias("line_value"))
+        distinct_keyed_rows(order_lines.where((F.col("quantity") > 0) & F.col("unit_price").isNotNull()), "order_id")
+        .groupBy("order_id")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("line_value"))
     )
     return lines.join(orders, "order_id")
 
@@ -95,7 +97,7 @@ def monthly_sales_summary(fact: DataFrame, dim_customer: DataFrame, order_lines:
     return (
         completed_line_sales(fact, dim_customer, order_lines)
         .groupBy("sales_month", "region")
-        .agg(F.count_distinct("order_id").alias("total_orders"), _sum_money(F.col("line_value"), "total_sales", "decimal(22,2)"))
+        .agg(F.count(F.lit(1)).alias("total_orders"), _sum_money(F.col("line_value"), "total_sales", "decimal(22,2)"))
     )
 
 

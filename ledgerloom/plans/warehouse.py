@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.parse import run_time
+from ledgerloom.operators.dedupe import distinct_keyed_rows
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.plans import DEFAULT_RUN_TS
 from ledgerloom.plans.dimensions import dim_customer_scd2, dim_date, dim_product_scd1, dim_store_insert
@@ -233,7 +234,7 @@ def load_fact_priced(order_lines: DataFrame, fact: DataFrame, dim_product: DataF
     Lines whose order is not in the fact, whose product is unknown or null, or whose quantity
     or unit price is null drop out. Lines in ``loaded`` are not loaded again; new keys continue above its largest.
     """
-    lines = order_lines.distinct().where(
+    lines = distinct_keyed_rows(order_lines, "order_id").where(
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("product_id").isNotNull()
     )
     orders = fact.select("order_id", "customer_key", "store_key", "date_key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -94,6 +95,43 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+# Number formats that show a date or a time without being spelled out in the workbook.
+_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+# Parts of a spelled-out format that are not date letters: quoted text, escaped characters, colours and locales.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+
+
+def _date_styles(styles: ET.Element) -> set[int]:
+    """Numbers of the cell styles that show a date or a time."""
+    own = {int(f.get("numFmtId")): f.get("formatCode", "") for f in styles.iterfind("m:numFmts/m:numFmt", _NS)}
+
+    def shows_date(fmt: int) -> bool:
+        if fmt not in own:
+            return fmt in _DATE_FORMATS
+        shown = _FORMAT_TEXT.sub("", own[fmt].split(";")[0])
+        return "general" not in shown.lower() and re.search(r"[dmyhs]", shown, re.IGNORECASE) is not None
+
+    return {i for i, xf in enumerate(styles.iterfind("m:cellXfs/m:xf", _NS)) if shows_date(int(xf.get("numFmtId", 0)))}
+
+
+def _date_text(serial: str, from_1904: bool) -> str:
+    """A stored day number as text: ``2025-01-31``, with the time if it has one, or the time alone below one day.
+
+    Day numbers count from 1900 (with a 29 February 1900 that never was) or from 1904, as the workbook says.
+    """
+    seconds = round(float(serial) * 86400)
+    days, rest = divmod(seconds, 86400)
+    time = str(dt.time(rest // 3600, rest // 60 % 60, rest % 60))
+    if days < 1 and not from_1904:
+        return time if days == 0 else serial
+    first = dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 31 if days < 60 else 30)
+    try:
+        day = str(first + dt.timedelta(days=days))
+    except OverflowError:
+        return serial
+    return f"{day} {time}" if rest else day
+
+
 def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
     """Rows of one named sheet as text cells (None for empty cells); [] when the sheet is absent."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -112,6 +150,10 @@ def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in z.namelist():
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        styled = "xl/styles.xml" in z.namelist()
+        dates = _date_styles(ET.fromstring(z.read("xl/styles.xml"))) if styled else set()
+        properties = wb.find("m:workbookPr", _NS)
+        from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
         root = ET.fromstring(z.read(part))
     rows = []
     for r in root.iter(f"{{{_NS['m']}}}row"):
@@ -127,6 +169,8 @@ def _sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
                     cells[idx] = None
                 elif kind == "s":
                     cells[idx] = shared[int(v.text)]
+                elif kind in (None, "n") and v.text and int(c.get("s", 0)) in dates:
+                    cells[idx] = _date_text(v.text, from_1904)
                 else:
                     cells[idx] = v.text
         width = max(cells) + 1 if cells else 0
@@ -138,7 +182,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, schema: T.StructT
     """One named sheet from every ``.xlsx`` workbook under ``path`` as one table with ``schema``.
 
     The sheet's first row names the columns; values are cast from text to the schema's types
-    (an unreadable value becomes null). Workbooks without the sheet add no rows.
+    (an unreadable value becomes null). Workbooks store dates as numbers; a cell whose style shows a date or time
+    reads as that date or time. Workbooks without the sheet add no rows.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")

@@ -2,7 +2,8 @@
 
 Distinct order counts do not add across deliveries, so a touched month is recomputed whole
 from everything delivered so far and its partition of the summary is replaced (dynamic
-partition overwrite); untouched months are never rewritten.
+partition overwrite); untouched months are never rewritten. Each rewritten month also holds one marker row
+without orders, so a month that loses its last sale is overwritten too and not left as it was.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from ledgerloom.streaming.deliveries import BATCH_COL, order_stream, read_batche
 from ledgerloom.session import path_exists
 from ledgerloom.sources.tables import SCHEMAS
 
+SUMMARY_SCHEMA = "sales_month date, region string, total_orders bigint, total_sales decimal(22,2)"
+
 
 def refresh_summary(
     spark: SparkSession, raw_dir: str, order_lines: DataFrame, customers: DataFrame, products: DataFrame,
@@ -57,7 +60,8 @@ def refresh_summary(
             valid, _ = split_valid_rejected(classify_orders(staged, customers, products, stores), run_ts)
             fact = resolve_keys(choose_order_rows(valid), dc, dp, ds)
             summary = monthly_sales_summary(fact, dc, order_lines).where(F.col("sales_month").isin(touched))
-            (summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            markers = spark.createDataFrame([(m, None, 0, None) for m in touched], SUMMARY_SCHEMA)
+            (summary.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("sales_month").parquet(summary_dir))
         batch.agg(F.max("batch_date").alias("last_batch_date"), F.lit(batch_id).alias("micro_batch")).write.mode(
             "overwrite").parquet(progress_dir)
@@ -68,5 +72,5 @@ def refresh_summary(
     )
     q.awaitTermination()
     if not path_exists(spark, summary_dir):
-        return spark.createDataFrame([], "sales_month date, region string, total_orders bigint, total_sales decimal(22,2)")
-    return spark.read.parquet(summary_dir).select("sales_month", "region", "total_orders", "total_sales")
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir).where("total_orders > 0").select("sales_month", "region", "total_orders", "total_sales")

@@ -5,7 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.dedupe import distinct_keyed_rows
+from ledgerloom.operators.quality import foreign_key_violations
 from ledgerloom.plans import extracts, feed, reports
+from ledgerloom.plans.star import build_star
+from tests import rows
 
 
 def _plan(df) -> str:
@@ -30,6 +34,23 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, data_root):
     assert "EqualTo(bucket,retail-landing-zone-7f3a)" in pushed and "StringStarts" in pushed
 
 
+def test_order_lines_are_shuffled_once(spark):
+    src, lines = rows.sources(spark), rows.order_lines(spark)
+    star = build_star(src)
+    unique = distinct_keyed_rows(lines, "order_id").groupBy("order_id").count()
+    assert _plan(unique).count("Exchange hashpartitioning") + _plan(unique).count("REPARTITION_BY_COL") == 2  # one exchange, named twice
+    got = {(str(r[0]), r[1]): (r[2], float(r[3])) for r in reports.monthly_sales_summary(star.fact, star.dim_customer, lines).collect()}
+    assert got == {("2024-03-01", "Norland"): (1, 60.5), ("2024-06-01", "Tirelia"): (1, 120.5),
+                   ("2024-08-01", "Tirelia"): (1, 1.5), ("2024-02-01", "Tirelia"): (1, 40.0)}
+
+
+def test_missing_parents_are_counted_by_value(spark):
+    child = spark.createDataFrame([(1,), (7,), (7,), (7,), (8,), (None,)], "c long")
+    parent = spark.createDataFrame([(1,), (1,), (None,)], "p long")
+    assert [tuple(r) for r in foreign_key_violations(child, "c", parent, "p", "x.c", "y").collect()] == [("x.c", "y", 4, 2)]
+    assert [tuple(r) for r in foreign_key_violations(child.limit(0), "c", parent, "p", "x.c", "y").collect()] == [("x.c", "y", 0, 0)]
+
+
 def _exact_rank_bounds(values, p, tolerance):
     n = len(values)
     lo, hi = p * n - tolerance * n, p * n + tolerance * n

@@ -1,12 +1,17 @@
 """Workbook and object-listing sources, and streaming loads that survive restarts and replays."""
 
+import dataclasses
 import datetime as dt
 import os
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.sources.files import prefix_listing, read_workbooks
 from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.plans.reports import monthly_sales_summary
+from ledgerloom.plans.star import build_star
+from ledgerloom.streaming.refresh import refresh_summary
 from ledgerloom.streaming.deliveries import ingest_arrivals, stream_daily_sales, stream_quarantine
 from tests import rows
 from tests.xlsx import workbook
@@ -31,6 +36,25 @@ def test_workbooks_read_one_sheet_from_every_file(spark, scratch):
     ]
 
 
+def test_workbook_cells_styled_as_dates_read_as_dates(spark, scratch):
+    # Made-up cells; styles: 0 plain, 1 built-in date, 2 own date and time, 3 own amount with letters in its text, 4 time.
+    styles = (
+        '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy\\ hh:mm"/><numFmt numFmtId="165" formatCode="[Red]0.00&quot; days&quot;"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="20"/></cellXfs>'
+    )
+    cells = [("45688", 0), ("45688", 1), ("45688.75", 2), ("45688", 3), ("0.5", 4), ("59", 1), ("61", 1)]
+    expected = ["45688", "2025-01-31", "2025-01-31 18:00:00", "45688", "12:00:00", "1900-02-28", "1900-03-01"]
+    names = [f"c{i}" for i in range(len(cells))]
+    with open(f"{scratch}/a.xlsx", "wb") as f:
+        f.write(workbook({"Sales": [names, cells]}, styles))
+    text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    assert [tuple(r) for r in read_workbooks(spark, f"{scratch}/a.xlsx", "Sales", text).collect()] == [tuple(expected)]
+    with open(f"{scratch}/b.xlsx", "wb") as f:
+        f.write(workbook({"Sales": [["day", "at"], [("1", 1), ("44226.25", 2)]]}, styles, '<workbookPr date1904="1"/>'))
+    typed = T.StructType([T.StructField("day", T.DateType()), T.StructField("at", T.TimestampNTZType())])
+    assert read_workbooks(spark, f"{scratch}/b.xlsx", "Sales", typed).collect() == [(dt.date(1904, 1, 2), dt.datetime(2025, 1, 31, 6))]
+
+
 def test_prefix_listing_skips_folder_markers_and_other_prefixes(spark):
     t = dt.datetime(2025, 1, 1)
     objs = spark.createDataFrame([
@@ -70,8 +94,6 @@ def test_ingest_restarts_and_replays_without_loss_or_repeats(spark, scratch):
 
 
 def test_stream_quarantine_equals_batch_rejects(spark, scratch):
-    from ledgerloom.plans.star import build_star
-
     _deliver(spark, f"{scratch}/raw", _days(spark))
     src = rows.sources(spark)
     got = stream_quarantine(spark, f"{scratch}/raw", src.customers, src.products, src.stores, f"{scratch}/out",
@@ -83,8 +105,6 @@ def test_stream_quarantine_equals_batch_rejects(spark, scratch):
 
 @pytest.mark.parametrize("state_days", [None, 180])
 def test_stream_daily_sales_replaces_earlier_versions(spark, scratch, state_days):
-    from ledgerloom.plans.star import build_star
-
     _deliver(spark, f"{scratch}/raw", _days(spark))
     src = rows.sources(spark)
     got = stream_daily_sales(spark, f"{scratch}/raw", src.customers, src.products, src.stores, f"{scratch}/out",
@@ -93,3 +113,23 @@ def test_stream_daily_sales_replaces_earlier_versions(spark, scratch, state_days
     want = fact.groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d")).agg(
         F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"))
     assert sorted((r[0], float(r[1]), r[2]) for r in got.collect()) == sorted((r[0], float(r[1]), r[2]) for r in want.collect())
+
+
+def test_a_month_that_loses_its_last_sale_leaves_the_summary(spark, scratch):
+    src, lines = rows.sources(spark), rows.order_lines(spark)
+    star = build_star(src)
+    # Made-up deliveries: the only sale of March comes first, then its cancellation.
+    sale = src.orders.where("order_id = 1000")
+    later = F.lit(dt.datetime(2024, 5, 1)).cast("timestamp_ntz")
+    cancelled = sale.withColumns({"order_status": F.lit("Cancelled"), "updated_at": later})
+    orders, raw = [sale, src.orders.where("order_id = 1012"), cancelled], f"{scratch}/raw"
+    seen = []
+    for i, delivery in enumerate(orders):
+        delivery.coalesce(1).write.parquet(f"{raw}/delivery={i}")
+        summary = refresh_summary(spark, raw, lines, src.customers, src.products, src.stores,
+                                  (star.dim_customer, star.dim_product, star.dim_store), f"{scratch}/work", f"{scratch}/ck")
+        seen.append(sorted(str(r.sales_month) for r in summary.collect()))
+    assert seen == [["2024-03-01"], ["2024-02-01", "2024-03-01"], ["2024-02-01"]]
+    whole = build_star(dataclasses.replace(src, orders=orders[1].unionByName(sale).unionByName(cancelled)))
+    expected = monthly_sales_summary(whole.fact, whole.dim_customer, lines)
+    assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in expected.collect()]

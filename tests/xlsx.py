@@ -1,4 +1,4 @@
-"""A minimal workbook writer for the reader tests (inline-string cells only)."""
+"""A minimal workbook writer for the reader tests: texts, and numbers with a cell style."""
 
 import io
 import zipfile
@@ -17,20 +17,29 @@ def _col(i: int) -> str:
     return s
 
 
-def workbook(sheets: dict[str, list[list[str | None]]]) -> bytes:
+def _cell(ref: str, value: str | tuple[str, int]) -> str:
+    if isinstance(value, tuple):
+        return f'<c r="{ref}" s="{value[1]}"><v>{value[0]}</v></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+
+
+def workbook(sheets: dict[str, list[list[str | tuple[str, int] | None]]], styles: str = "", properties: str = "") -> bytes:
+    """A workbook of text cells and (number, style) cells; ``styles`` is the inside of its style sheet."""
     buf = io.BytesIO()
     names = list(sheets)
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}"><sheets>' + "".join(
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{_MAIN}" xmlns:r="{_REL}">{properties}<sheets>' + "".join(
             f'<sheet name="{escape(n)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(names)) + "</sheets></workbook>")
         z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{_PKG}">' + "".join(
             f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml" Type="{_REL}/worksheet"/>'
             for i in range(len(names))) + "</Relationships>")
+        if styles:
+            z.writestr("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>')
         for i, n in enumerate(names):
             rows = "".join(
                 f'<row r="{r + 1}">' + "".join(
-                    f'<c r="{_col(c)}{r + 1}" t="inlineStr"><is><t xml:space="preserve">{escape(v)}</t></is></c>'
+                    _cell(f"{_col(c)}{r + 1}", v)
                     for c, v in enumerate(vals) if v is not None) + "</row>"
                 for r, vals in enumerate(sheets[n]))
             z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>')
