@@ -4,22 +4,25 @@ A page is a stream of block elements and text slots. Equal neighbours fold into
 a short outline; pages of one template share it. The outlines of a host are aligned one after another:
 what only some have becomes optional, what any repeats becomes repeated, and texts become slots. The
 result is a union-free regular expression, the host's wrapper. Each slot is main text or not by the elements
-around it in the wrapper, and every page is read by the slots of its outline. Texts are not compared between
-pages: a menu or notice in a plain block, with no telling name and no article or main element on the page, stays.
+around it in the wrapper, and every page is read by the slots of its outline. Where a page names no article or main
+element, texts are compared between the host's pages too: a text that most of them share belongs to the template,
+such as a menu or notice in a plain block, and only texts that differ are main text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.files import saved
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+(?:>|\Z)""",
@@ -45,6 +48,12 @@ ASIDE_NAMES = frozenset(
 #: Text blocks with their place in the page.
 Blocks = list[tuple[int, str]]
 MAIN = frozenset(["article", "main"])
+#: Outlines that one task aligns at a time.
+GROUP = 200
+#: Pages that must share a text before it can belong to their host's template.
+REPEATS = 3
+#: Tasks over which the pages of one outline are dealt, and pages that a task turns into blocks at a time.
+DEALS, PAGES_AT_ONCE = 32, 200
 
 
 def outline(html: str) -> tuple[list[str], list[Blocks]]:
@@ -139,16 +148,13 @@ def _closed(group: list[str]) -> bool:
     return depth == 0
 
 
-def infer(outlines: list[list[str]]) -> list[tuple[str, bool]]:
-    """The wrapper of several outlines: their elements in order, each with whether it is optional."""
-    wrapper = [(k, False) for k in outlines[0]]
-    for own in outlines[1:]:
+def infer(outlines: Iterable[list[str]]) -> list[str]:
+    """The wrapper of several outlines: the elements of all of them in order, each once where they agree."""
+    wrapper: list[str] = []
+    for own in outlines:
         new = []
-        for kind, a, b, c, d in SequenceMatcher(None, [k for k, _ in wrapper], own, autojunk=False).get_opcodes():
-            if kind == "equal":
-                new += wrapper[a:b]
-            else:
-                new += [(k, True) for k, _ in wrapper[a:b]] + [(k, True) for k in own[c:d]]
+        for kind, a, b, c, d in SequenceMatcher(None, wrapper, own, autojunk=False).get_opcodes():
+            new += wrapper[a:b] if kind == "equal" else wrapper[a:b] + own[c:d]
         wrapper = new
     return wrapper
 
@@ -194,56 +200,88 @@ def _header(named: str) -> bool:
     return set(words) <= {"header"} and (name == "header" or name not in ASIDE)
 
 
-def slots(outlines: list[list[str]]) -> list[list[bool]]:
-    """For each outline of one host, which of its elements are main text by the host's wrapper."""
-    wrapper = [k for k, _ in infer(outlines)]
-    role, out = main_slots(wrapper), []
-    for own in outlines:
-        kept = main_slots(own)
-        for a, b, n in SequenceMatcher(None, wrapper, own, autojunk=False).get_matching_blocks():
-            kept[b : b + n] = role[a : a + n]
-        out.append(kept)
-    return out
+def slots(wrapper: list[str], own: list[str]) -> list[bool]:
+    """Which elements of an outline are main text by its host's wrapper."""
+    role, kept = main_slots(wrapper), main_slots(own)
+    for a, b, n in SequenceMatcher(None, wrapper, own, autojunk=False).get_matching_blocks():
+        kept[b : b + n] = role[a : a + n]
+    return kept
+
+
+def _wrappers(outlines: DataFrame) -> DataFrame:
+    """The wrapper of each host. Outlines are aligned in groups of about ``GROUP``, then the groups' wrappers."""
+
+    def merge(part: pd.DataFrame) -> pd.DataFrame:
+        wrapper = infer(_keys(o) for o in sorted(part["outline"]))
+        return pd.DataFrame({"host": part["host"].iloc[:1], "outline": ["\n".join(wrapper)]})
+
+    groups = outlines.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"))
+    dealt = outlines.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("outline"), "groups"))
+    kind = "host string, outline string"
+    return dealt.groupBy("host", "part").applyInPandas(merge, kind).groupBy("host").applyInPandas(merge, kind)
+
+
+def _keys(outline: str) -> list[str]:
+    return outline.split("\n") if outline else []
+
+
+def _repeated_texts(pages: DataFrame) -> DataFrame:
+    """Hashes of the texts that at least ``REPEATS`` pages and half of a host's pages without a main element share.
+
+    Pages with the same texts count as one, so copies of an article don't make it a part of the template. A host has
+    at most twice as many such texts as an average page of it has blocks.
+    """
+    own = pages.where("plain").select("host", F.array_sort(F.array_distinct(F.transform("blocks", lambda b: F.xxhash64(b["text"])))).alias("texts")).distinct()
+    total = own.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counts = own.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where(F.col("n") >= REPEATS).join(total, "host").where("2 * n >= pages")
+    return common.groupBy("host").agg(F.collect_list("text").alias("template"))
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """``key``, ``url`` and ``text``, the main text of each whole page: its blocks joined by line feeds.
 
     White space inside a block becomes one space and character references are decoded. A page without main
-    text, null and empty ones included, has an empty text; pages without an address share one wrapper.
+    text, null and empty ones included, has an empty text; pages without an address share one wrapper. Repeated keys
+    and rows each keep their own row. Every page is parsed once and stored as blocks in the shared folder.
     """
-    pages = pages.select(F.col(key), F.col(url), F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1)).alias("host"), F.coalesce(html, F.lit("")).alias("html"))
-
-    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = {(h, "\n".join(outline(t)[0])) for h, t in zip(*(c.to_pylist() for c in batch.columns), strict=True)}
-            yield pa.RecordBatch.from_pylist([{"host": h, "outline": o} for h, o in sorted(seen)], pa.schema([("host", pa.string()), ("outline", pa.string())]))
-
-    def wrap(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("outline")
-        kept = slots([o.split("\n") if o else [] for o in part["outline"]])
-        return pd.DataFrame({"host": part["host"], "outline": part["outline"], "main": ["".join("01"[k] for k in own) for own in kept]})
-
-    distinct = pages.select("host", "html").mapInArrow(outlines, "host string, outline string").distinct()
-    rules = distinct.groupBy("host").applyInPandas(wrap, "host string, outline string, main string")
-    rules = rules.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("outline", "main"))).alias("rules"))
-
-    names = [key, url, "text"]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, known = [], {}
-            for host, text, rules in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), strict=True):
-                if host not in known:
-                    known[host] = dict(rules.as_py())
-                keys, blocks = outline(text)
-                main = known[host]["\n".join(keys)]
-                kept = sorted(block for own, keep in zip(blocks, main, strict=False) if keep == "1" for block in own)
-                texts.append("\n".join(t for _, t in kept))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names)
-
-    kinds = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in (key, url))
-    return pages.join(rules, "host").select(key, url, "host", "html", "rules").mapInArrow(read, f"{kinds}, text string")
+    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1))
+    pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.coalesce(html, F.lit("")).alias("html"))
+    block = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())]))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, PAGES_AT_ONCE) for i in range(0, len(whole), PAGES_AT_ONCE)):
+                outlines, plain, blocks = [], [], []
+                for text in batch.column(3).to_pylist():
+                    keys, own = outline(text)
+                    outlines.append("\n".join(keys))
+                    plain.append(not _around_main(keys))
+                    ordered = sorted((place, slot, t) for slot, texts in enumerate(own) for place, t in texts)
+                    blocks.append([{"slot": slot, "text": t} for _, slot, t in ordered])
+                columns = [*batch.columns[:3], pa.array(outlines, pa.string()), pa.array(plain, pa.bool_()), pa.array(blocks, block)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "url", "host", "outline", "plain", "blocks"])
+
+    def rule(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            main = ["".join("01"[k] for k in slots(_keys(w), _keys(o))) for w, o in zip(part["wrapper"], part["outline"], strict=True)]
+            yield part[["host", "outline"]].assign(main=main)
+
+    kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("key", "url"))
+    parsed = saved(pages.mapInArrow(parse, f"{kinds}, host string, outline string, plain boolean, blocks array<struct<slot: int, text: string>>"), "pages")
+    outlines = parsed.select("host", "outline").distinct()
+    rules = outlines.join(_wrappers(outlines).withColumnRenamed("outline", "wrapper"), "host").mapInPandas(rule, "host string, outline string, main string")
+    rules = rules.join(_repeated_texts(parsed), "host", "left")
+    # Pages of one outline are dealt over several tasks, each with its own copy of the outline's rule.
+    rules = rules.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
+    dealt = parsed.withColumn("deal", F.pmod(F.xxhash64("key", "url", "blocks"), F.lit(DEALS)).cast("int"))
+
+    def is_main(b: Column) -> Column:
+        repeated = F.col("plain") & F.coalesce(F.array_contains("template", F.xxhash64(b["text"])), F.lit(False))
+        return (F.substring("main", b["slot"] + 1, F.lit(1)) == "1") & ~repeated
+
+    text = F.array_join(F.transform(F.filter("blocks", is_main), lambda b: b["text"]), "\n")
+    return dealt.join(rules, ["host", "outline", "deal"]).select(F.col("key").alias(key), F.col("url").alias(url), text.alias("text"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

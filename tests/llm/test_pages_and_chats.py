@@ -67,7 +67,7 @@ def test_layout_names_around_the_article_do_not_drop_it():
     rest = '<div class="comments"><article class="comment-body"><p>Reply</p></article></div><aside><article><p>Teaser</p></article></aside>'
     for around in ('<body class="has-sidebar">{}</body>', '<div class="page-with-comments">{}</div>', '<main><div id="search-results">{}</div></main>', "{}"):
         keys, blocks = outline(around.format(article + rest))
-        kept = [text for own, main in zip(blocks, slots([keys])[0], strict=True) if main for _, text in own]
+        kept = [text for own, main in zip(blocks, slots(keys, keys), strict=True) if main for _, text in own]
         assert kept == ["Title", "Body"], around
 
 
@@ -83,3 +83,27 @@ def test_text_after_marked_headings_and_paragraphs_stays(spark):
     rows = [(i, f"http://h{i}.example/", html) for i, html in enumerate(cases)]
     got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in got] == list(cases.values())
+
+
+def test_texts_shared_by_plain_pages_of_a_host_are_template(spark):
+    # Pages made up for the test: no telling names, so only comparing texts shows what is boilerplate.
+    page = '<body><div class="top">Home &amp; News</div><div class="c12">{}</div><div class="bottom">All rights kept</div></body>'
+    rows = [(i, "https://plain.example/a", page.format(f"<p>Story {i}</p><p>More</p>" if i % 2 else f"Story {i}")) for i in range(9)]
+    expected = {i: f"Story {i}\nMore" if i % 2 else f"Story {i}" for i in range(9)}
+    # Copies of one page and a host with two pages say nothing about a template.
+    rows += [(i, "https://copies.example/", "<div>Same</div><p>text</p>") for i in range(10, 30)]
+    expected |= {i: "Same\ntext" for i in range(10, 30)}
+    rows += [(40, "https://two.example/", "<p>x</p><p>a</p>"), (41, "https://two.example/", "<p>x</p><p>b</p>")]
+    expected |= {40: "x\na", 41: "x\nb"}
+    # Inside an article a repeated text stays.
+    rows += [(i, "https://news.example/", f"<article><p>Dear reader</p><p>{i}</p></article>") for i in range(50, 55)]
+    expected |= {i: f"Dear reader\n{i}" for i in range(50, 55)}
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == expected and len(got) == len(rows)
+
+
+def test_many_outlines_of_a_host_are_aligned_in_groups(spark):
+    # More different page structures, made up for the test, than one task aligns at a time.
+    rows = [(i, "https://a.example/", "<nav><p>Menu</p></nav><article>" + "".join("<ul><li>x</li></ul>" if i >> b & 1 else "<p>y</p>" for b in range(9)) + "</article>") for i in range(450)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n".join("x" if i >> b & 1 else "y" for b in range(9)) for i in range(450)}
