@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from html import unescape
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 import pyarrow as pa
@@ -245,7 +246,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     text, null and empty ones included, has an empty text; pages without an address share one wrapper. Repeated keys
     and rows each keep their own row. Every page is parsed once and stored as blocks in the shared folder.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1))
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1)
+    # Only A-Z matter in host names; lower() would first load case tables of all scripts on every executor.
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
     pages = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), host.alias("host"), F.coalesce(html, F.lit("")).alias("html"))
     block = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())]))
 
