@@ -232,7 +232,7 @@ def _repeated_texts(pages: DataFrame) -> DataFrame:
     Pages with the same texts count as one, so copies of an article don't make it a part of the template. A host has
     at most twice as many such texts as an average page of it has blocks.
     """
-    own = pages.where("plain").select("host", F.array_sort(F.array_distinct(F.transform("blocks", lambda b: F.xxhash64(b["text"])))).alias("texts")).distinct()
+    own = pages.where("plain").select("host", "texts").distinct()
     total = own.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = own.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
     common = counts.where(F.col("n") >= REPEATS).join(total, "host").where("2 * n >= pages")
@@ -244,7 +244,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
 
     White space inside a block becomes one space and character references are decoded. A page without main
     text, null and empty ones included, has an empty text; pages without an address share one wrapper. Repeated keys
-    and rows each keep their own row. Every page is parsed once and stored as blocks in the shared folder.
+    and rows each keep their own row. Outlines and hashes of texts are stored in the shared folder, the texts are not:
+    pages are parsed again to read them.
     """
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z]+://([^/?#]*)", 1)
     # Only A-Z matter in host names; lower() would first load case tables of all scripts on every executor.
@@ -271,10 +272,12 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             yield part[["host", "outline"]].assign(main=main)
 
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("key", "url"))
-    parsed = saved(pages.mapInArrow(parse, f"{kinds}, host string, outline string, plain boolean, blocks array<struct<slot: int, text: string>>"), "pages")
-    outlines = parsed.select("host", "outline").distinct()
+    parsed = pages.mapInArrow(parse, f"{kinds}, host string, outline string, plain boolean, blocks array<struct<slot: int, text: string>>")
+    hashes = F.array_sort(F.array_distinct(F.transform("blocks", lambda b: F.xxhash64(b["text"]))))
+    seen = saved(parsed.select("host", "outline", "plain", F.when(F.col("plain"), hashes).alias("texts")), "outlines")
+    outlines = seen.select("host", "outline").distinct()
     rules = outlines.join(_wrappers(outlines).withColumnRenamed("outline", "wrapper"), "host").mapInPandas(rule, "host string, outline string, main string")
-    rules = rules.join(_repeated_texts(parsed), "host", "left")
+    rules = rules.join(_repeated_texts(seen), "host", "left")
     # Pages of one outline are dealt over several tasks, each with its own copy of the outline's rule.
     rules = rules.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))))
     dealt = parsed.withColumn("deal", F.pmod(F.xxhash64("key", "url", "blocks"), F.lit(DEALS)).cast("int"))
