@@ -8,11 +8,13 @@ similarity is at least a threshold; linked documents form groups. The join loses
    documents with too few shared ones have no partner.
 2. Equal sets are joined once, by the smallest id that has them.
 3. The *home* of a shingle is the smallest document that holds it. A set's main homes are those of
-   most of its shingles; two similar sets share a main home, so connected homes form blocks.
-4. Within a block the sets, ordered from the commonest shingle to the rarest, are stored in a trie.
-   Each set walks the trie once: sets with a common beginning share its overlap, and a subtree is left
-   as soon as the remaining lengths cannot reach the threshold. Large blocks are cut into chunks whose
-   pairs are joined by separate tasks.
+   most of its shingles; two similar sets share a main home, so the sets of one home form a block.
+   A set that has enough shingles from its home links with the home's own document. Such *near* sets
+   are one group already, so a large family of copies is never compared pair by pair.
+4. The other sets of a block are compared with all of its sets. These, ordered from the commonest
+   shingle to the rarest, are stored in a trie, which each probe walks once: sets with a common
+   beginning share its overlap, and a subtree is left as soon as the remaining lengths cannot reach
+   the threshold. Large blocks are cut into chunks whose pairs are joined by separate tasks.
 """
 
 from __future__ import annotations
@@ -158,8 +160,8 @@ class Trie:
                 stack.append((k, before + int(hits[start + shared[k] - shared[i]] - hits[start])))
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
-    """For each set, the smallest id that links within these sets reach from it."""
+def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int, near: np.ndarray) -> list[int]:
+    """For each set, the smallest id that links within these sets reach from it; those marked ``near`` are one group."""
     distinct, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(distinct), dtype=np.int64)
     rank[np.argsort(-count, kind="stable")] = np.arange(len(distinct))
@@ -168,6 +170,9 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     order = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">i8").tobytes())
     trie = Trie([ranked[i] for i in order])
     root = list(range(len(sets)))
+    together = np.flatnonzero(near)
+    for i in together:
+        root[i] = int(together[np.argmin(ids[together])])
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -176,7 +181,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
         return i
 
     member = np.zeros(len(distinct), dtype=bool)
-    for n, i in enumerate(order):
+    for n, i in enumerate(i for i in order if not near[i]):
         if n & (n - 1) == 0 or n % 64 == 0:
             whole = trie.groups([top(k) for k in order])
         own = ranked[i]
@@ -190,19 +195,22 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
 
 
 def blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``block``: similar sets are in one block; sets that share no main home with another have none.
+    """``id``, ``home``, ``size`` and ``near`` for each main home of a set: two similar sets share one.
 
     A set's main homes hold all but fewer than half of the shingles that it must share with a similar
     set, so the shared shingles of two similar sets cannot all be outside the main homes of one or the other.
+    The home's document holds all shingles counted for it: where they suffice, the set is ``near``, which is a link.
     """
     shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     home = shingles.groupBy("shingle").agg(F.min("id").alias("home"), F.max("id").alias("last")).where("home != last")
-    own = shingles.join(home, "shingle").groupBy("id", "home").agg(F.count("*").alias("n"))
+    own = shingles.join(home.drop("last"), "shingle").groupBy("id", "home").agg(F.count("*").alias("n"))
     smaller = Window.partitionBy("id").orderBy("n", F.desc("home"))
     main = own.withColumn("left_out", F.sum("n").over(smaller))
-    main = main.join(sets.select("id", F.size("shingles").alias("size")), "id")
-    main = main.where(2 * F.col("left_out") >= F.ceil(F.col("size") * percent / 100))
-    return components(main, "id", "home").select("id", F.col("component").alias("block"))
+    size = sets.select("id", F.size("shingles").alias("size"))
+    main = main.join(size, "id").where(2 * F.col("left_out") >= F.ceil(F.col("size") * percent / 100))
+    main = main.join(size.toDF("home", "home_size"), "home")
+    near = (F.col("id") == F.col("home")) | (100 * F.col("n") >= percent * (F.col("size") + F.col("home_size") - F.col("n")))
+    return main.select("id", "home", "size", near.alias("near"))
 
 
 def similar_groups(
@@ -229,20 +237,23 @@ def similar_groups(
     sets = saved(full_sets(sets, shingle), "shingle-sets")
 
     block = saved(blocks(sets, percent), "blocks")
-    chunks = sets.select("id", F.size("shingles").alias("n")).join(block, "id").groupBy("block").agg(
-        F.ceil(F.sum("n") / CHUNK).alias("chunks")
-    )
-    own = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    other = F.explode(F.when(F.col("chunks") == 1, F.array(F.lit(0))).otherwise(F.expr("filter(sequence(0, chunks - 1), i -> i != own)")))
-    parts = sets.join(block.join(chunks, "block"), "id").withColumn("own", own).withColumn("other", other)
-    parts = parts.select("id", "shingles", "block", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    chunks = lambda rows: F.ceil(F.coalesce(F.sum(F.when(rows, F.col("size"))), F.lit(0)) / CHUNK)
+    open_blocks = block.groupBy("home").agg(F.count("*").alias("sets"), chunks(~F.col("near")).alias("far_chunks"), chunks(F.col("near")).alias("near_chunks"))
+    parts = block.join(open_blocks.where("sets > 1 and far_chunks > 0"), "home")
+    # Chunks of other sets come first and meet every chunk; chunks of near sets meet only those.
+    own = F.when(F.col("near"), F.col("far_chunks") + F.expr("pmod(xxhash64(id), near_chunks)")).otherwise(F.expr("pmod(xxhash64(id), far_chunks)"))
+    last = F.col("far_chunks") + F.when(F.col("near"), 0).otherwise(F.col("near_chunks")) - 1
+    others = F.filter(F.sequence(F.lit(0).cast("long"), last), lambda i: i != F.col("own"))
+    other = F.explode(F.when(F.col("far_chunks") + F.col("near_chunks") == 1, F.array(F.lit(0).cast("long"))).otherwise(others))
+    parts = parts.withColumn("own", own).withColumn("other", other).join(sets, "id")
+    parts = parts.select("id", "shingles", "near", "home", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def join(part: pd.DataFrame) -> pd.DataFrame:
-        low = linked(part["id"].to_numpy(), part["shingles"].tolist(), percent)
-        return pd.DataFrame({"id": part["id"], "component": low, "cut": part["j"] > 0})
+        low = linked(part["id"].to_numpy(), part["shingles"].tolist(), percent, part["near"].to_numpy())
+        return pd.DataFrame({"id": part["id"], "component": low})
 
-    found = saved(parts.groupBy("block", "i", "j").applyInPandas(join, "id long, component long, cut boolean"), "links")
-    found = found.where("not cut").drop("cut").union(components(found.where("cut"), "id", "component"))
+    found = parts.groupBy("home", "i", "j").applyInPandas(join, "id long, component long")
+    found = components(found.union(block.where("near").select("id", "home")), "id", "component")
     classes = equal.join(found, equal["first"] == found["id"], "left")
     classes = classes.select("set_key", F.coalesce("component", "first").alias("component_id"))
     return sizes.join(classes, "set_key", "left").select(

@@ -69,3 +69,21 @@ def test_components_of_chains_cycles_and_self_links(spark):
     got = {r["id"]: r["component"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(20, 61), 20), 3: 3, 4: 3, 5: 3, 70: 65, 65: 65}
     assert components(spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))).count() == 0
+
+
+def test_copies_of_one_document_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(3)
+    first = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+    texts = [first] + [[*first[:i], "new", *first[i + 1 :]] for i in range(5, 95)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = similar.full_sets(spark.createDataFrame(rows, "id long, text string"), 5)
+    found = similar.blocks(sets, 75).toPandas()
+    assert set(found["id"]) == set(range(91)) and found["near"].all()
+
+    probes = []
+    walk = similar.Trie.similar
+    monkeypatch.setattr(similar.Trie, "similar", lambda self, *a: probes.append(1) or walk(self, *a))
+    own = sets.orderBy("id").toPandas()
+    near = own["id"].to_numpy() != 7
+    assert similar.linked(own["id"].to_numpy(), own["shingles"].tolist(), 75, near) == [0] * 91
+    assert len(probes) == 1
