@@ -133,3 +133,20 @@ def test_a_month_that_loses_its_last_sale_leaves_the_summary(spark, scratch):
     whole = build_star(dataclasses.replace(src, orders=orders[1].unionByName(sale).unionByName(cancelled)))
     expected = monthly_sales_summary(whole.fact, whole.dim_customer, lines)
     assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_daily_sales_keep_their_order_state_without_python(spark, scratch, monkeypatch):
+    src, days = rows.sources(spark), _days(spark)
+
+    def fail(*_):
+        raise AssertionError("orders are folded one by one in Python")
+
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", fail)
+    run = lambda: stream_daily_sales(spark, f"{scratch}/raw", src.customers, src.products, src.stores, f"{scratch}/out", f"{scratch}/ck", 3)
+    _deliver(spark, f"{scratch}/raw", days[:4])
+    run().collect()
+    # The second run goes on from the first one's checkpoint and state.
+    _deliver(spark, f"{scratch}/raw", days[4:])
+    assert {r.order_date: (r.total_sales, r.order_count) for r in run().collect()} == {
+        r.d: (r.s, r.n) for r in build_star(src).fact.groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d"))
+        .agg(F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n")).collect()}
