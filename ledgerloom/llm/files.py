@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +43,16 @@ def flat(path: str, kind: np.dtype) -> np.ndarray:
         return np.memmap(local, kind, "r")
     with system.open_input_file(local) as source:
         return np.frombuffer(source.read_buffer(), kind)
+
+
+def write_packed(path: str, values: np.ndarray) -> None:
+    """Write numbers to a new compressed file."""
+    with create(path) as out, pa.CompressedOutputStream(out, "zstd") as packed:
+        packed.write(np.ascontiguousarray(values))
+
+
+def read_packed(path: str, kind: np.dtype) -> np.ndarray:
+    """The numbers of a file that ``write_packed`` made."""
+    system, local = fs.FileSystem.from_uri(path)
+    with system.open_input_stream(local, compression="zstd") as source:
+        return np.frombuffer(source.read(), kind)

@@ -6,7 +6,8 @@ class emits its words by their corpus counts. The unknown word takes the share o
 Good-Turing counts give to unseen words, so the probabilities of all words, the unknown one and the end sum to 1.
 
 Texts are read once into *shelves*: documents of some megabytes with their distinct words and the
-place of each token among them. Counts travel by distinct word and shelf, not by token. Expected counts of
+place of each token among them. These long arrays are files of their own, opened one shelf at a time, so a task's
+memory holds one shelf however many it reads. Counts travel by distinct word and shelf, not by token. Expected counts of
 a training round are summed across partitions; only the model, whose size is fixed, reaches the driver.
 
 Training takes texts in segments of 512 tokens, each a sequence of its own: transitions across a cut are not
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.encoding import slices
-from ledgerloom.llm.files import create, flat, saved, shared_folder
+from ledgerloom.llm.files import create, flat, read_packed, saved, shared_folder, write_packed
 from ledgerloom.llm.toxicity import in_fold
 from ledgerloom.llm.words import run_hashes, words_of
 
@@ -35,7 +36,9 @@ KINDS = 2048
 RARE, END = KINDS, KINDS + 1
 #: The end of a text as a word, and the tokens of a training sequence: longer texts are cut, which keeps the numpy loops short.
 END_WORD, SEGMENT = 0, 512
-SHELF = "shelf long, ids array<long>, held array<boolean>, lengths array<int>, words array<long>, kinds array<int>, codes binary"
+SHELF = "shelf long, ids array<long>, held array<boolean>, lengths array<int>, words string, kinds string, codes string"
+#: Columns that name a file, and what it holds.
+FILES = {"words": np.dtype("<i8"), "kinds": np.dtype("<i4"), "codes": np.dtype("<i4")}
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +55,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def shelve(documents: DataFrame) -> DataFrame:
     """``documents`` (id, held, text) as shelves of about 16 MB of text; each text's tokens end with the end word."""
+    folder = shared_folder(documents.sparkSession, "shelf-files")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shelf = TaskContext.get().partitionId() << 32
@@ -62,9 +66,12 @@ def shelve(documents: DataFrame) -> DataFrame:
                 order = np.argsort(-count, kind="stable")
                 place = np.empty(len(order), np.int32)
                 place[order] = np.arange(len(order))
-                lists = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), lengths, distinct[order], kinds[first[order]]]
+                lists = [batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), lengths]
+                name = f"{folder}/{shelf}-{TaskContext.get().taskAttemptId()}"
+                for column, values in zip(FILES, (distinct[order], kinds[first[order]], place[code]), strict=True):
+                    write_packed(f"{name}-{column}", values.astype(FILES[column]))
                 columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists]
-                yield pa.RecordBatch.from_arrays([pa.array([shelf]), *columns, pa.array([place[code].tobytes()])], ["shelf", "ids", "held", "lengths", "words", "kinds", "codes"])
+                yield pa.RecordBatch.from_arrays([pa.array([shelf]), *columns, *(pa.array([f"{name}-{c}"]) for c in FILES)], ["shelf", "ids", "held", "lengths", "words", "kinds", "codes"])
                 shelf += 1
 
     return documents.mapInArrow(run, SHELF)
@@ -75,7 +82,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {n: c[i] for n, c in zip(batch.schema.names, batch.columns, strict=True)}
-            yield {n: np.frombuffer(c.as_py(), np.int32) if n == "codes" else c.as_py() if n == "shelf" else c.values.to_numpy(zero_copy_only=False) if n != "ids" else c.values for n, c in row.items()}
+            row = {n: read_packed(c.as_py(), FILES[n]) if n in FILES else c.as_py() if n == "shelf" else c.values for n, c in row.items()}
+            yield {n: c.to_numpy(zero_copy_only=False) if n in ("held", "lengths") else c for n, c in row.items()}
 
 
 def _uses(shelves: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 sys.path.insert(0, str(Path(__file__).parent))
 from brute import words
 
+from ledgerloom.llm import language_model
 from ledgerloom.llm.language_model import KINDS, Corpus, Hidden, score_texts
 from ledgerloom.llm.toxicity import toxicity, train
 
@@ -61,3 +62,11 @@ def test_forward_recursion_equals_the_sum_over_all_state_paths():
     sizes[4] = 11
     classes, share = Corpus(14, 6, sizes, 3, 2).classes(count, kind)
     assert np.isclose((10**share)[classes == KINDS].sum(), 1) and np.isclose((10**share)[classes == 4].sum(), 1)
+
+
+def test_shelves_hold_file_names_and_not_the_tokens(spark):
+    text = " ".join(f"w{i % 5000}" for i in range(50_000))
+    shelves = language_model.shelve(spark.createDataFrame([(1, False, text)], "id long, held boolean, text string")).toArrow()
+    assert shelves.num_rows == 1 and shelves.nbytes < 2_000
+    row = next(language_model._rows(shelves.to_batches()))
+    assert len(row["codes"]) == 50_001 and len(row["words"]) == len(row["kinds"]) == 5001
