@@ -6,8 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import keys
 from ledgerloom.operators.keys import assign_dense_keys
 from ledgerloom.operators.quantiles import exact_quantiles
+from ledgerloom.plans import DEFAULT_RUN_TS
+from ledgerloom.plans.quarantine import parsed_orders
+from ledgerloom.plans.staging import stage_orders
+from tests import rows as made_rows
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])
@@ -50,3 +55,12 @@ def test_exact_quantiles_match_numpy_linear_interpolation(spark, accuracy):
 def test_exact_quantiles_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert exact_quantiles(df, F.col("v"), [0.5]) == (0, {0.5: None})
+
+
+def test_order_rows_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    src = made_rows.sources(spark)
+    staged = stage_orders(src.orders, DEFAULT_RUN_TS)
+    monkeypatch.setattr(keys, "ROWS_PER_TASK", 1)
+    expected = staged.count()
+    assert expected > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parsed_orders(staged).rdd.getNumPartitions() == expected
