@@ -104,6 +104,15 @@ def _uses(shelves: DataFrame) -> DataFrame:
     return shelves.mapInArrow(run, "shelf long, place int, word long, kind int, n long")
 
 
+def _totals(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``shelf``, ``place`` and ``total``: how often all training texts use the word there.
+
+    Spark sizes the uses by the few rows that name the shelves' files, so without a hint it would broadcast them all.
+    """
+    words = uses.select("shelf", "place", "word").hint("merge")
+    return words.join(vocabulary.select("word", "total"), "word").select("shelf", "place", "total")
+
+
 @dataclass
 class Corpus:
     """Training totals: tokens, distinct tokens, uses of each class's words, and words used once and twice."""
@@ -225,8 +234,7 @@ def score_texts(documents: DataFrame, held_out: str, states: int = 6, rounds: in
         system.move(fs.FileSystem.from_uri(unfinished)[1], local)
         return part[["shelf"]].head(1)
 
-    counted = uses.select("shelf", "place", "word").join(vocabulary.select("word", "total"), "word").select("shelf", "place", "total")
-    counted.groupBy("shelf").applyInPandas(keep, "shelf long").count()
+    _totals(uses, vocabulary).groupBy("shelf").applyInPandas(keep, "shelf long").count()
 
     def read(s: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         count = np.asarray(flat(f"{folder}/{s['shelf']}", np.dtype("<i8")))

@@ -8,6 +8,7 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
 from brute import words
@@ -70,3 +71,11 @@ def test_shelves_hold_file_names_and_not_the_tokens(spark):
     assert shelves.num_rows == 1 and shelves.nbytes < 2_000
     row = next(language_model._rows(shelves.to_batches()))
     assert len(row["codes"]) == 50_001 and len(row["words"]) == len(row["kinds"]) == 5001
+
+
+def test_uses_of_words_are_not_broadcast(spark):
+    shelves = language_model.shelve(spark.createDataFrame([(1, False, "a b a"), (2, True, "b c")], "id long, held boolean, text string"))
+    uses = language_model._uses(shelves.select("shelf", "held", "lengths", "words", "kinds", "codes"))
+    vocabulary = spark.range(1_000_000).select(F.col("id").alias("word"), F.lit(1).alias("total"))
+    plan = language_model._totals(uses, vocabulary)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
