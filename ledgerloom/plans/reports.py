@@ -30,10 +30,19 @@ def _sum_money(c: Column, name: str, dtype: str = MONEY) -> Column:
     return F.sum(c).cast(dtype).alias(name)
 
 
+def sales_per(fact: DataFrame, *keys: str) -> DataFrame:
+    """``amount``, ``quantity`` and ``orders`` summed for each combination of ``keys``.
+
+    Reports sum before they join members, so a customer or product with a large part of the sales is one row by then.
+    """
+    return fact.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("orders"))
+
+
 def sales_by_region_category(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Total sales and quantity per (store region, product category), largest sales first."""
     return (
-        fact.join(dim_store.select("store_key", "region"), "store_key")
+        sales_per(fact, "store_key", "product_key")
+        .join(dim_store.select("store_key", "region"), "store_key")
         .join(dim_product.select("product_key", "category"), "product_key")
         .groupBy("region", "category")
         .agg(_sum_money(F.col("amount"), "total_sales"), F.sum("quantity").cast("bigint").alias("total_quantity"))
@@ -44,7 +53,8 @@ def sales_by_region_category(fact: DataFrame, dim_store: DataFrame, dim_product:
 def customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Total sales per (customer name, city) of the customer version each sale is keyed to."""
     return (
-        fact.join(dim_customer.select("customer_key", "customer_name", "city"), "customer_key")
+        sales_per(fact, "customer_key")
+        .join(dim_customer.select("customer_key", "customer_name", "city"), "customer_key")
         .groupBy("customer_name", "city")
         .agg(_sum_money(F.col("amount"), "total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("customer_name").asc_nulls_last(), F.col("city").asc_nulls_last())
@@ -53,7 +63,8 @@ def customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
-        fact.join(dim_product.select("product_key", "category"), "product_key")
+        sales_per(fact, "product_key")
+        .join(dim_product.select("product_key", "category"), "product_key")
         .groupBy("category")
         .agg(_sum_money(F.col("amount"), "total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_last())
@@ -62,9 +73,10 @@ def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def sales_by_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return (
-        fact.join(dim_date.select("date_key", "year", "month"), "date_key")
+        sales_per(fact, "date_key")
+        .join(dim_date.select("date_key", "year", "month"), "date_key")
         .groupBy("year", "month")
-        .agg(_sum_money(F.col("amount"), "total_sales"), F.count(F.lit(1)).alias("order_count"))
+        .agg(_sum_money(F.col("amount"), "total_sales"), F.sum("orders").alias("order_count"))
         .orderBy("year", "month")
     )
 
@@ -123,9 +135,10 @@ def monthly_sales_list_price(fact: DataFrame, dim_product: DataFrame, dim_custom
 
 def customer_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return (
-        fact.join(dim_customer.select("customer_key", "customer_name"), "customer_key")
+        sales_per(fact, "customer_key")
+        .join(dim_customer.select("customer_key", "customer_name"), "customer_key")
         .groupBy("customer_name")
-        .agg(_sum_money(F.col("amount"), "total_amount"), F.count(F.lit(1)).alias("order_count"))
+        .agg(_sum_money(F.col("amount"), "total_amount"), F.sum("orders").alias("order_count"))
         .orderBy(F.col("total_amount").desc(), F.col("customer_name").asc_nulls_last())
     )
 
@@ -167,7 +180,8 @@ def top_recent_customers(
     d = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     recent = fact.where((d >= F.add_months(F.lit(as_of), -months)) & (d < F.lit(as_of)))
     totals = (
-        recent.join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+        sales_per(recent, "customer_key")
+        .join(dim_customer.select("customer_key", "customer_id"), "customer_key")
         .groupBy("customer_id")
         .agg(_sum_money(F.col("amount"), "total_sales"))
     )
@@ -191,8 +205,8 @@ def profit_by_region(fact: DataFrame, dim_store: DataFrame, dim_product: DataFra
     says how many they are. A region without any known cost has no profit (null).
     """
     costs = cost_periods(product_costs).join(dim_product.select("product_id", "product_key"), "product_id")
-    sales = fact.join(dim_store.select("store_key", "region"), "store_key").select(
-        "region", F.col("product_key").alias("sold_key"), "amount", "quantity",
+    sales = sales_per(fact.join(dim_store.select("store_key", "region"), "store_key"), "region", "product_key", "date_key").select(
+        "region", F.col("product_key").alias("sold_key"), "amount", "quantity", "orders",
         F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("sold_on"),
     )
     holds = (F.col("sold_key") == costs["product_key"]) & (F.col("valid_from") <= F.col("sold_on"))
@@ -203,8 +217,8 @@ def profit_by_region(fact: DataFrame, dim_store: DataFrame, dim_product: DataFra
         .agg(
             _sum_money(F.col("amount"), "total_sales"),
             _sum_money(F.when(F.col("unit_cost").isNotNull(), F.col("amount") - F.col("quantity") * F.col("unit_cost")), "total_profit"),
-            F.count(F.lit(1)).alias("sales_count"),
-            F.count_if(F.col("unit_cost").isNull()).alias("sales_without_cost"),
+            F.sum("orders").alias("sales_count"),
+            F.sum(F.when(F.col("unit_cost").isNull(), F.col("orders")).otherwise(0)).alias("sales_without_cost"),
         )
         .orderBy(F.col("total_profit").desc_nulls_last(), F.col("region").asc_nulls_last())
     )
