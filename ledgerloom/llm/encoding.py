@@ -119,6 +119,11 @@ def encoder(tokenizer_file: str) -> TextEncoder:
     return TextEncoder(tokenizer_file)
 
 
+def rest() -> None:
+    """Return the memory that Arrow keeps for later batches: an idle worker process stays beside those of the next step."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, most: int = 4 << 20) -> list[tuple[int, int]]:
     """Row ranges of about ``most`` bytes of text each, so that work arrays stay small; a longer text stands alone."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.encoding import checksums, encoder, slices
+from ledgerloom.llm.encoding import checksums, encoder, rest, slices
 
 PIECES = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
@@ -105,6 +105,7 @@ def pack(
                 ],
                 [key, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"],
             )
+        rest()
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(F.col(key), F.col(text)).mapInArrow(run, f"`{key}` {kind}, {PIECES}")

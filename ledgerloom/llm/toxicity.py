@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.encoding import slices
+from ledgerloom.llm.encoding import rest, slices
 
 ORDERS = (4, 5, 6)
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -155,6 +155,7 @@ def toxicity(documents: DataFrame, model: Model, text: str = "text") -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column(at)))], names)
+        rest()
 
     return documents.mapInArrow(run, T.StructType([*documents.schema.fields, T.StructField("score", T.DoubleType())]))
 
