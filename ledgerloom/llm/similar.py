@@ -11,10 +11,11 @@ similarity is at least a threshold; linked documents form groups. The join loses
    most of its shingles; two similar sets share a main home, so the sets of one home form a block.
    A set that has enough shingles from its home links with the home's own document. Such *near* sets
    are one group already, so a large family of copies is never compared pair by pair.
-4. The other sets of a block are compared with all of its sets. These, ordered from the commonest
-   shingle to the rarest, are stored in a trie, which each probe walks once: sets with a common
-   beginning share its overlap, and a subtree is left as soon as the remaining lengths cannot reach
-   the threshold. Large blocks are cut into chunks whose pairs are joined by separate tasks.
+4. The other sets of a block are compared with those that share some of their rarest shingles, directly
+   or through other sets. These, ordered from the commonest shingle to the rarest, are stored in a trie,
+   which each probe walks once: sets with a common beginning share its overlap, and a subtree is left as
+   soon as the remaining lengths cannot reach the threshold. Large blocks are cut into chunks whose pairs
+   are joined by separate tasks.
 """
 
 from __future__ import annotations
@@ -160,6 +161,26 @@ class Trie:
                 stack.append((k, before + int(hits[start + shared[k] - shared[i]] - hits[start])))
 
 
+def comparable(ranked: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Places of the sets, parted so that similar ones stay together; sets that nothing can be similar to are left out.
+
+    ``ranked`` holds ascending ranks, the rarest last. The rarest shingle that two similar sets share is at most as far from
+    the end of either as the shingles it may miss, so sets that only have common passages in common come apart.
+    """
+    rare = [own[needed(len(own), percent) - 1 :] for own in ranked]
+    at, owner = np.concatenate(rare), np.repeat(np.arange(len(rare)), [len(own) for own in rare])
+    shared = np.bincount(at)[at] > 1
+    at, owner = at[shared], owner[shared]
+    part, before = np.arange(len(ranked)), None
+    while before is None or (part != before).any():
+        before, low = part.copy(), np.full(at.max(initial=0) + 1, len(ranked))
+        np.minimum.at(low, at, part[owner])
+        np.minimum.at(part, owner, low[at])
+        part = part[part]
+    order = np.argsort(part, kind="stable")
+    return [own for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(own) > 1]
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int, near: np.ndarray) -> list[int]:
     """For each set, the smallest id that links within these sets reach from it; those marked ``near`` are one group."""
     distinct, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -167,8 +188,6 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int, near: np.ndarr
     rank[np.argsort(-count, kind="stable")] = np.arange(len(distinct))
     ends = np.cumsum([len(s) for s in sets])
     ranked = [np.sort(rank[place[e - len(s) : e]]) for s, e in zip(sets, ends, strict=True)]
-    order = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">i8").tobytes())
-    trie = Trie([ranked[i] for i in order])
     root = list(range(len(sets)))
     together = np.flatnonzero(near)
     for i in together:
@@ -181,16 +200,20 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int, near: np.ndarr
         return i
 
     member = np.zeros(len(distinct), dtype=bool)
-    for n, i in enumerate(i for i in order if not near[i]):
-        if n & (n - 1) == 0 or n % 64 == 0:
-            whole = trie.groups([top(k) for k in order])
-        own = ranked[i]
-        member[own] = True
-        for k in trie.similar(member, len(own), percent, top(i), whole):
-            x, y = top(i), top(order[k])
-            if x != y:
-                root[max(x, y, key=lambda z: ids[z])] = min(x, y, key=lambda z: ids[z])
-        member[own] = False
+    for part in comparable(ranked, percent):
+        order = sorted(part.tolist(), key=lambda i: ranked[i].astype(">i8").tobytes())
+        probes = [i for i in order if not near[i]]
+        trie = Trie([ranked[i] for i in order]) if probes else None
+        for n, i in enumerate(probes):
+            if n & (n - 1) == 0 or n % 64 == 0:
+                whole = trie.groups([top(k) for k in order])
+            own = ranked[i]
+            member[own] = True
+            for k in trie.similar(member, len(own), percent, top(i), whole):
+                x, y = top(i), top(order[k])
+                if x != y:
+                    root[max(x, y, key=lambda z: ids[z])] = min(x, y, key=lambda z: ids[z])
+            member[own] = False
     return [int(ids[top(i)]) for i in range(len(sets))]
 
 

@@ -5,6 +5,7 @@ import sys
 from itertools import combinations
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -87,3 +88,15 @@ def test_copies_of_one_document_are_not_compared_with_each_other(spark, monkeypa
     near = own["id"].to_numpy() != 7
     assert similar.linked(own["id"].to_numpy(), own["shingles"].tolist(), 75, near) == [0] * 91
     assert len(probes) == 1
+
+
+def test_texts_that_share_only_a_common_passage_are_not_compared(monkeypatch):
+    rng = np.random.default_rng(4)
+    passage = np.arange(20)
+    sets = [np.concatenate([passage, 100 + rng.integers(0, 2**40, 15)]) for _ in range(300)]
+    sets.append(np.append(sets[7][:-1], 99))
+    walk, compared = similar.Trie.similar, []
+    monkeypatch.setattr(similar.Trie, "similar", lambda self, *a: compared.append(len(self.sizes)) or walk(self, *a))
+    got = similar.linked(np.arange(301), sets, 75, np.zeros(301, dtype=bool))
+    assert got == [*range(300), 7]
+    assert sum(compared) < 1000
