@@ -38,6 +38,11 @@ def sales_per(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("orders"))
 
 
+def with_attribute(fact: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+    """Sales with the column ``name`` of their members, joined unless the load has carried it along."""
+    return fact if name in fact.columns else fact.join(members.select(key, name), key)
+
+
 def sales_by_region_category(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Total sales and quantity per (store region, product category), largest sales first."""
     return (
@@ -124,11 +129,10 @@ def monthly_sales_by_region(fact: DataFrame, dim_customer: DataFrame, order_line
 
 def monthly_sales_list_price(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Completed sales valued at catalog price; a group whose prices are all null sums to null."""
+    priced = with_attribute(filter_status(fact), dim_product, "product_key", "price")
     return (
-        filter_status(fact)
-        .join(dim_product.select("product_key", "price"), "product_key")
-        .join(dim_customer.select("customer_key", F.col("country").alias("region")), "customer_key")
-        .groupBy(month_of_key(F.col("date_key")).alias("sales_month"), "region")
+        with_attribute(priced, dim_customer, "customer_key", "country")
+        .groupBy(month_of_key(F.col("date_key")).alias("sales_month"), F.col("country").alias("region"))
         .agg(_sum_money(F.col("quantity") * F.col("price"), "total_sales"))
     )
 
@@ -260,11 +264,8 @@ def sales_as_of(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     An equi-join on customer_id narrowed by the validity interval: a customer has few
     versions, so the join emits at most a handful of candidates per sale before the filter.
     """
-    cur = dim_customer.select("customer_key", "customer_id")
-    sales = fact.select("order_id", F.col("customer_key").alias("current_key"), "date_key").join(
-        cur, F.col("current_key") == cur["customer_key"]
-    ).select(
-        "order_id", "customer_id", "current_key",
+    sales = with_attribute(fact, dim_customer, "customer_key", "customer_id").select(
+        "order_id", "customer_id", F.col("customer_key").alias("current_key"),
         F.to_timestamp_ntz(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")).alias("event_ts"),
     )
     v = dim_customer.select(
@@ -316,7 +317,7 @@ def monthly_sales_by_region_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def monthly_sales_list_price_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["price", "country"])
     return monthly_sales_list_price(s.fact, s.dim_product, s.dim_customer)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.lookup import Spread, join_members, spread_of
+from ledgerloom.plans import reports
 from ledgerloom.plans.star import build_star
 from tests import rows
 
@@ -23,3 +24,13 @@ def test_rows_of_a_frequent_member_are_dealt_over_all_partitions(spark):
 def test_the_fact_looks_each_reference_up_once(spark):
     plan = build_star(rows.sources(spark), with_sales_key=False).fact._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join Inner") == 3 and "Join LeftOuter" not in plan
+
+
+def test_reports_take_carried_columns_instead_of_joining_all_sales_again(spark):
+    carried = ["customer_id", "country", "price"]
+    plain, star = build_star(rows.sources(spark), with_sales_key=False), build_star(rows.sources(spark), with_sales_key=False, carried=carried)
+    for report, members in ((reports.monthly_sales_list_price, ("dim_product", "dim_customer")), (reports.sales_as_of, ("dim_customer",))):
+        got, want = (report(s.fact, *(getattr(s, m) for m in members)) for s in (star, plain))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    priced = reports.monthly_sales_list_price(star.fact, star.dim_product, star.dim_customer)
+    assert priced._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 3
