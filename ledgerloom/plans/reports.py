@@ -151,13 +151,16 @@ def sales_detail(
     fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame, dim_date: DataFrame,
     current_only: bool = True,
 ) -> DataFrame:
-    """The star view: each sale with customer, product, store and date attributes."""
+    """The star view: each sale with customer, product, store and date attributes.
+
+    Stores and dates are few at any number of sales and go to them, so the wide rows are not shuffled for their sake.
+    """
     cust = dim_customer.where("is_current") if current_only else dim_customer
     return (
-        fact.join(cust.select("customer_key", "customer_id", "customer_name", "email", "city", "country"), "customer_key")
-        .join(dim_product.select("product_key", "product_id", "product_name", "category", "price"), "product_key")
-        .join(dim_store.select("store_key", "store_id", "store_name", "region", F.col("city").alias("store_city")), "store_key")
-        .join(dim_date.select("date_key", "full_date", "year", "month"), "date_key")
+        fact.join(dim_product.select("product_key", "product_id", "product_name", "category", "price"), "product_key")
+        .join(cust.select("customer_key", "customer_id", "customer_name", "email", "city", "country"), "customer_key")
+        .join(F.broadcast(dim_store.select("store_key", "store_id", "store_name", "region", F.col("city").alias("store_city"))), "store_key")
+        .join(F.broadcast(dim_date.select("date_key", "full_date", "year", "month")), "date_key")
         .select(
             "sales_key", "order_id", "order_status", "quantity", "amount", "full_date", "year", "month",
             "customer_id", "customer_name", "email", "city", "country", "product_id", "product_name", "category",

@@ -34,3 +34,9 @@ def test_reports_take_carried_columns_instead_of_joining_all_sales_again(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     priced = reports.monthly_sales_list_price(star.fact, star.dim_product, star.dim_customer)
     assert priced._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 3
+
+
+def test_wide_sales_are_not_shuffled_for_stores_and_dates(spark):
+    s = build_star(rows.sources(spark))
+    plan = reports.sales_detail(s.fact, s.dim_customer, s.dim_product, s.dim_store, s.dim_date)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(store_key" not in plan and "hashpartitioning(date_key" not in plan
