@@ -98,9 +98,8 @@ def completed_line_sales(fact: DataFrame, dim_customer: DataFrame, order_lines:
     a counted line are left out. Lines are shuffled once, by order: repeats, sums and the join share that partitioning.
     """
     orders = (
-        filter_status(fact)
-        .join(dim_customer.select("customer_key", F.col("country").alias("region")), "customer_key")
-        .select("order_id", "region", month_of_key(F.col("date_key")).alias("sales_month"))
+        with_attribute(filter_status(fact), dim_customer, "customer_key", "country")
+        .select("order_id", F.col("country").alias("region"), month_of_key(F.col("date_key")).alias("sales_month"))
     )
     lines = (
         distinct_keyed_rows(order_lines.where((F.col("quantity") > 0) & F.col("unit_price").isNotNull()), "order_id")
@@ -315,7 +314,7 @@ def monthly_sales_summary_job(spark: SparkSession, source_dir: str, target: str
 
 
 def monthly_sales_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["country"])
     return monthly_sales_by_region(s.fact, s.dim_customer, read_source(spark, source_dir, "order_lines"))
 
 
