@@ -357,5 +357,5 @@ def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_as_of_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["customer_id"])
     return sales_as_of(s.fact, s.dim_customer)
