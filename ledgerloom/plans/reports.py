@@ -237,8 +237,7 @@ def customer_retention(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     in that month, ``lost_customers`` neither then nor later. Each customer is reduced to months before months meet.
     """
     bought = (
-        filter_status(fact)
-        .join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+        with_attribute(filter_status(fact), dim_customer, "customer_key", "customer_id")
         .select("customer_id", month_of_key(F.col("date_key")).alias("month")).distinct()
     )
     own = Window.partitionBy("customer_id")
@@ -352,7 +351,7 @@ def profit_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["customer_id"])
     return customer_retention(s.fact, s.dim_customer)
 
 
