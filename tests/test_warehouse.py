@@ -9,7 +9,7 @@ from ledgerloom.plans.dimensions import dim_customer_scd2, dim_product_scd1, dim
 from ledgerloom.plans.star import Sources, build_star
 from ledgerloom.plans.staging import stage_customers
 from ledgerloom.plans.warehouse import WRITTEN_TABLES, incremental_fact, load_fact_priced, run_daily_loads, run_warehouse, table_counts
-from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
+from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected, unknown_ids
 from ledgerloom.plans.staging import stage_orders, stage_products, stage_stores
 from ledgerloom.sources.layers import create_layers, read_table, table_location
 from ledgerloom.operators.scd import scd3_current_previous, scd2_versions
@@ -85,6 +85,21 @@ def test_run_twice_changes_nothing_and_audit_balances(spark, scratch):
         assert a["output_count"] + a["rejected_count"] <= a["input_count"] and a["status"] == "SUCCESS"
 
 
+def test_known_unknown_ids_spare_orders_the_shuffles_of_look_ups(spark):
+    src = rows.sources(spark)
+    staged, lookups = stage_orders(src.orders, RUN), (src.customers, src.products, src.stores)
+    unknown = [unknown_ids(staged, m, k) for m, k in zip(lookups, ("customer_id", "product_id", "store_id"), strict=True)]
+    got = classify_orders(staged, *lookups, partitions=3, unknown=unknown)
+    shuffles, cached = 0, None
+    for line in got._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cached is None or depth <= cached:
+            cached = depth if "InMemoryRelation" in line else None
+            shuffles += "Exchange hashpartitioning" in line
+    assert shuffles == 1
+    assert sorted(map(str, got.collect())) == sorted(map(str, classify_orders(staged, *lookups).collect()))
+
+
 def test_daily_loads_equal_the_one_pass_incremental_fact(spark, scratch):
     src = rows.sources(spark)
     days = sorted({r["batch_date"] for r in src.orders.select("batch_date").collect()})
