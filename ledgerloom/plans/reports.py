@@ -91,21 +91,29 @@ def month_of_key(dk: Column) -> Column:
     return F.make_date((dk / 10000).cast("int"), ((dk / 100).cast("int") % 100), F.lit(1))
 
 
+def line_values(order_lines: DataFrame) -> DataFrame:
+    """``order_id`` and ``line_value``, the value of an order's counted lines; orders without one are left out.
+
+    Exact repeat lines count once; lines without a positive quantity or a unit price add nothing.
+    """
+    return (
+        distinct_keyed_rows(order_lines.where((F.col("quantity") > 0) & F.col("unit_price").isNotNull()), "order_id")
+        .groupBy("order_id")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("line_value"))
+    )
+
+
 def completed_line_sales(fact: DataFrame, dim_customer: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Completed orders with month, customer region (country) and the value of their counted lines.
 
-    Exact repeat lines count once; lines without a positive quantity or a unit price add nothing, and orders without
-    a counted line are left out. Lines are shuffled once, by order: repeats, sums and the join share that partitioning.
+    ``order_lines`` are the lines or their ``line_values``; orders without a counted line are left out. Lines are shuffled
+    once, by order: repeats, sums and the join share that partitioning.
     """
     orders = (
         with_attribute(filter_status(fact), dim_customer, "customer_key", "country")
         .select("order_id", F.col("country").alias("region"), month_of_key(F.col("date_key")).alias("sales_month"))
     )
-    lines = (
-        distinct_keyed_rows(order_lines.where((F.col("quantity") > 0) & F.col("unit_price").isNotNull()), "order_id")
-        .groupBy("order_id")
-        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("line_value"))
-    )
+    lines = order_lines if "line_value" in order_lines.columns else line_values(order_lines)
     return lines.join(orders, "order_id")
 
 

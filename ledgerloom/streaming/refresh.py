@@ -4,21 +4,26 @@ Distinct order counts do not add across deliveries, so a touched month is recomp
 from everything delivered so far and its partition of the summary is replaced (dynamic
 partition overwrite); untouched months are never rewritten. Each rewritten month also holds one marker row
 without orders, so a month that loses its last sale is overwritten too and not left as it was.
+
+A delivery is checked and looked up once. Its valid rows join those of earlier deliveries in a table bucketed by order, so
+the months are recomputed from all rows delivered so far while only the new rows are shuffled.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_date
+from ledgerloom.operators.keys import partitions_for
 from ledgerloom.plans import DEFAULT_RUN_TS
-from ledgerloom.plans.fact import choose_order_rows, resolve_keys
-from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected
-from ledgerloom.plans.reports import monthly_sales_summary
+from ledgerloom.plans.fact import choose_order_rows, sale_columns, with_member_keys
+from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected, unknown_ids
+from ledgerloom.plans.reports import line_values, month_of_key, monthly_sales_summary
 from ledgerloom.plans.staging import stage_orders
 from ledgerloom.streaming.deliveries import BATCH_COL, order_stream, read_batches
 from ledgerloom.session import path_exists
@@ -42,24 +47,42 @@ def refresh_summary(
     summary_dir = os.path.join(work, "monthly_sales_summary")
     progress_dir = os.path.join(work, "progress")
 
+    # Kept for this run, by order: what the orders' lines are worth and the valid rows of all deliveries.
+    partitions = partitions_for(spark, order_lines.count())
+    values, sales = (f"{name}_{uuid.uuid4().hex}" for name in ("line_values", "delivered_sales"))
+
+    def keep(rows: DataFrame, table: str) -> None:
+        """Add ``rows`` to a table in buckets by order, which joins and choices by order read without a shuffle."""
+        writer = rows.repartition(partitions, "order_id").write.mode("append").format("parquet")
+        writer.option("path", os.path.join(work, table)).bucketBy(partitions, "order_id").saveAsTable(table)
+        spark.catalog.refreshTable(table)
+
+    def keep_valid(delivered: DataFrame) -> None:
+        """Keep the best valid row of each order in ``delivered``, with the country of its customer."""
+        staged = stage_orders(delivered, run_ts)
+        lookups = {"customer_id": customers, "product_id": products, "store_id": stores}
+        unknown = [unknown_ids(staged, members, key) for key, members in lookups.items()]
+        classified = classify_orders(staged, *lookups.values(), partitions=partitions, unknown=unknown)
+        valid, _ = split_valid_rejected(classified, run_ts)
+        keep(with_member_keys(choose_order_rows(valid), dc, dp, ds, carried=["country"]), sales)
+        for ids in unknown:
+            ids.unpersist()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(delivered_dir, f"{BATCH_COL}={batch_id}"))
-        delivered = read_batches(spark, delivered_dir, SCHEMAS["src_orders"])
-        # Months touched: every month any version of a delivered order falls in, old and new.
-        ids = batch.select("order_id").distinct()
-        months = (
-            delivered.join(ids, "order_id", "left_semi")
-            .select(F.trunc(parse_date(F.col("order_date")), "month").alias("m"))
-            .where("m IS NOT NULL").distinct().collect()
-        )
-        touched = [r["m"] for r in months]
+        if spark.catalog.tableExists(sales):
+            keep_valid(batch)
+        else:
+            keep(line_values(order_lines), values)
+            keep_valid(read_batches(spark, delivered_dir, SCHEMAS["src_orders"]))
+        # Months touched: those of the delivered rows, and those that any valid version of their orders falls in.
+        rows, month = spark.table(sales), F.trunc("order_date_parsed", "month").alias("m")
+        versions = rows.join(batch.select("order_id").distinct(), "order_id", "left_semi").select(month)
+        own = batch.select(F.trunc(parse_date(F.col("order_date")), "month").alias("m"))
+        touched = [r["m"] for r in versions.union(own).where("m IS NOT NULL").distinct().collect()]
         if touched:
-            in_months = F.trunc(parse_date(F.col("order_date")), "month").isin(touched)
-            relevant = delivered.join(delivered.where(in_months).select("order_id").distinct(), "order_id", "left_semi")
-            staged = stage_orders(relevant, run_ts)
-            valid, _ = split_valid_rejected(classify_orders(staged, customers, products, stores), run_ts)
-            fact = resolve_keys(choose_order_rows(valid), dc, dp, ds)
-            summary = monthly_sales_summary(fact, dc, order_lines).where(F.col("sales_month").isin(touched))
+            fact = sale_columns(choose_order_rows(rows), ("country",)).where(month_of_key(F.col("date_key")).isin(touched))
+            summary = monthly_sales_summary(fact, dc, spark.table(values))
             markers = spark.createDataFrame([(m, None, 0, None) for m in touched], SUMMARY_SCHEMA)
             (summary.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("sales_month").parquet(summary_dir))
@@ -70,7 +93,11 @@ def refresh_summary(
         order_stream(spark, raw_dir, files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).foreachBatch(apply).start()
     )
-    q.awaitTermination()
+    try:
+        q.awaitTermination()
+    finally:
+        for table in (values, sales):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
     if not path_exists(spark, summary_dir):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_dir).where("total_orders > 0").select("sales_month", "region", "total_orders", "total_sales")

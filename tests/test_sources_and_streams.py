@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.sources.files import prefix_listing, read_workbooks
 from ledgerloom.sources.tables import SCHEMAS
+from ledgerloom.plans.quarantine import classify_orders
 from ledgerloom.plans.reports import monthly_sales_summary
 from ledgerloom.plans.star import build_star
 from ledgerloom.streaming.refresh import refresh_summary
@@ -135,6 +136,25 @@ def test_a_month_that_loses_its_last_sale_leaves_the_summary(spark, scratch):
     assert [tuple(r) for r in summary.collect()] == [tuple(r) for r in expected.collect()]
 
 
+def test_refreshing_the_summary_checks_each_delivered_row_once(spark, scratch, monkeypatch):
+    src, lines, checked = rows.sources(spark), rows.order_lines(spark), []
+    star, days = build_star(src), _days(spark)[:3]
+
+    def classify(staged, *lookups, **options):
+        checked.append(staged.count())
+        return classify_orders(staged, *lookups, **options)
+
+    monkeypatch.setattr("ledgerloom.streaming.refresh.classify_orders", classify)
+    _deliver(spark, f"{scratch}/raw", days)
+    summary = refresh_summary(spark, f"{scratch}/raw", lines, src.customers, src.products, src.stores,
+                              (star.dim_customer, star.dim_product, star.dim_store), f"{scratch}/work", f"{scratch}/ck")
+    delivered = src.orders.where(F.col("batch_date").isin(days))
+    assert len(checked) == 3 and sum(checked) == delivered.count()
+    whole = build_star(dataclasses.replace(src, orders=delivered))
+    expected = monthly_sales_summary(whole.fact, whole.dim_customer, lines)
+    assert sorted(map(str, summary.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_daily_sales_keep_their_order_state_without_python(spark, scratch, monkeypatch):
     src, days = rows.sources(spark), _days(spark)
 
