@@ -9,6 +9,7 @@ from ledgerloom.plans.dimensions import dim_customer_scd2, dim_product_scd1, dim
 from ledgerloom.plans.star import Sources, build_star
 from ledgerloom.plans.staging import stage_customers
 from ledgerloom.plans.warehouse import WRITTEN_TABLES, incremental_fact, load_fact_priced, run_daily_loads, run_warehouse, table_counts
+from ledgerloom.plans.fact import with_member_keys
 from ledgerloom.plans.quarantine import classify_orders, split_valid_rejected, unknown_ids
 from ledgerloom.plans.staging import stage_orders, stage_products, stage_stores
 from ledgerloom.sources.layers import create_layers, read_table, table_location
@@ -122,6 +123,18 @@ def test_daily_loads_equal_the_one_pass_incremental_fact(spark, scratch):
     assert table_counts(spark, scratch, ["fct_sales"]).collect()[0]["record_count"] == again
 
 
+def test_daily_loads_in_one_pass_look_up_only_the_columns_of_a_sale(spark, monkeypatch):
+    star, seen = build_star(rows.sources(spark), RUN), []
+
+    def with_keys(orders, *dimensions):
+        seen.extend(orders.columns)
+        return with_member_keys(orders, *dimensions)
+
+    monkeypatch.setattr("ledgerloom.plans.warehouse.with_member_keys", with_keys)
+    incremental_fact(star.valid, star.dim_customer, star.dim_product, star.dim_store)
+    assert "order_id" in seen and not {"updated_at", "order_type", "order_date", "amount"} & set(seen)
+
+
 def test_empty_sources_load_nothing(spark, scratch):
     src = rows.sources(spark)
     empty = Sources(src.orders.limit(0), src.customers, src.products, src.stores)
