@@ -38,6 +38,16 @@ def sales_per(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("orders"))
 
 
+def sales_with(fact: DataFrame, members: DataFrame, key: str, *names: str, per: tuple[str, ...] = ()) -> DataFrame:
+    """Sales summed with the columns ``names`` of their members, and for each value of ``per``.
+
+    Where the load has carried the columns along, sales are summed by them at once and no member is joined.
+    """
+    if set(names) <= set(fact.columns):
+        return sales_per(fact, *per, *names)
+    return sales_per(fact, *per, key).join(members.select(key, *names), key)
+
+
 def with_attribute(fact: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
     """Sales with the column ``name`` of their members, joined unless the load has carried it along."""
     return fact if name in fact.columns else fact.join(members.select(key, name), key)
@@ -68,8 +78,7 @@ def customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
-        sales_per(fact, "product_key")
-        .join(dim_product.select("product_key", "category"), "product_key")
+        sales_with(fact, dim_product, "product_key", "category")
         .groupBy("category")
         .agg(_sum_money(F.col("amount"), "total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("category").asc_nulls_last())
@@ -303,7 +312,7 @@ def customer_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["category"])
     return sales_by_category(s.fact, s.dim_product)
 
 

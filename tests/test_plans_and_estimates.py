@@ -11,6 +11,11 @@ from ledgerloom.plans import extracts, feed, reports
 from ledgerloom.plans.star import build_star
 from tests import rows
 
+#: Reports and the members' columns that the fact load carries along for them.
+CARRIED = [
+    ("sales_by_category", ["category"]),
+]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -82,3 +87,14 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, data_root):
     for r in ex:
         assert monthly[r["m"]]["lines"] == r["lines"]
         assert monthly[r["m"]]["approx_customers"] == pytest.approx(r["n"], rel=0.05)
+
+
+@pytest.mark.parametrize("report, carried", CARRIED)
+def test_reports_sum_by_carried_columns_without_joining_members(spark, report, carried):
+    src = rows.sources(spark)
+    plain, wide = build_star(src, with_sales_key=False), build_star(src, with_sales_key=False, carried=carried)
+    stores = [plain.dim_store] if "region" in report else []
+    members = plain.dim_product if carried == ["category"] else plain.dim_customer
+    make = getattr(reports, report)
+    expected = make(plain.fact, *stores, members).collect()
+    assert expected and make(wide.fact, *stores, None).collect() == expected
