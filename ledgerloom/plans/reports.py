@@ -56,9 +56,8 @@ def with_attribute(fact: DataFrame, members: DataFrame, key: str, name: str) ->
 def sales_by_region_category(fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Total sales and quantity per (store region, product category), largest sales first."""
     return (
-        sales_per(fact, "store_key", "product_key")
+        sales_with(fact, dim_product, "product_key", "category", per=("store_key",))
         .join(dim_store.select("store_key", "region"), "store_key")
-        .join(dim_product.select("product_key", "category"), "product_key")
         .groupBy("region", "category")
         .agg(_sum_money(F.col("amount"), "total_sales"), F.sum("quantity").cast("bigint").alias("total_quantity"))
         .orderBy(F.col("total_sales").desc(), F.col("region").asc_nulls_last(), F.col("category").asc_nulls_last())
@@ -302,7 +301,7 @@ def sales_as_of(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
 
 
 def sales_by_region_category_job(spark: SparkSession, source_dir: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    s = star_from(spark, source_dir, run_ts)
+    s = star_from(spark, source_dir, run_ts, carried=["category"])
     return sales_by_region_category(s.fact, s.dim_store, s.dim_product)
 
 

@@ -14,6 +14,7 @@ from tests import rows
 #: Reports and the members' columns that the fact load carries along for them.
 CARRIED = [
     ("sales_by_category", ["category"]),
+    ("sales_by_region_category", ["category"]),
 ]
 
 
