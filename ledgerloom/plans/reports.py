@@ -202,8 +202,7 @@ def top_recent_customers(
     d = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     recent = fact.where((d >= F.add_months(F.lit(as_of), -months)) & (d < F.lit(as_of)))
     totals = (
-        sales_per(recent, "customer_key")
-        .join(dim_customer.select("customer_key", "customer_id"), "customer_key")
+        sales_with(recent, dim_customer, "customer_key", "customer_id")
         .groupBy("customer_id")
         .agg(_sum_money(F.col("amount"), "total_sales"))
     )
@@ -357,7 +356,7 @@ def top_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_recent_customers_job(spark: SparkSession, source_dir: str, as_of: date = date(2026, 1, 1)) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["customer_id"])
     return top_recent_customers(s.fact, s.dim_customer, as_of)
 
 

@@ -1,6 +1,8 @@
 """Plan shape (pruning, pushdown, no Python on the hot path) and error bounds of the estimates."""
 
 import os
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tests import rows
 CARRIED = [
     ("sales_by_category", ["category"]),
     ("sales_by_region_category", ["category"]),
+    ("top_recent_customers", ["customer_id"]),
 ]
 
 
@@ -97,5 +100,7 @@ def test_reports_sum_by_carried_columns_without_joining_members(spark, report, c
     stores = [plain.dim_store] if "region" in report else []
     members = plain.dim_product if carried == ["category"] else plain.dim_customer
     make = getattr(reports, report)
+    if report == "top_recent_customers":
+        make = partial(make, as_of=date(2024, 6, 1))
     expected = make(plain.fact, *stores, members).collect()
     assert expected and make(wide.fact, *stores, None).collect() == expected
