@@ -67,8 +67,7 @@ def sales_by_region_category(fact: DataFrame, dim_store: DataFrame, dim_product:
 def customer_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Total sales per (customer name, city) of the customer version each sale is keyed to."""
     return (
-        sales_per(fact, "customer_key")
-        .join(dim_customer.select("customer_key", "customer_name", "city"), "customer_key")
+        sales_with(fact, dim_customer, "customer_key", "customer_name", "city")
         .groupBy("customer_name", "city")
         .agg(_sum_money(F.col("amount"), "total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("customer_name").asc_nulls_last(), F.col("city").asc_nulls_last())
@@ -305,7 +304,7 @@ def sales_by_region_category_job(spark: SparkSession, source_dir: str, run_ts: d
 
 
 def customer_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["customer_name", "city"])
     return customer_sales(s.fact, s.dim_customer)
 
 

@@ -18,6 +18,7 @@ CARRIED = [
     ("sales_by_category", ["category"]),
     ("sales_by_region_category", ["category"]),
     ("top_recent_customers", ["customer_id"]),
+    ("customer_sales", ["customer_name", "city"]),
 ]
 
 
