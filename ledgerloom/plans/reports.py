@@ -153,8 +153,7 @@ def monthly_sales_list_price(fact: DataFrame, dim_product: DataFrame, dim_custom
 
 def customer_totals(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return (
-        sales_per(fact, "customer_key")
-        .join(dim_customer.select("customer_key", "customer_name"), "customer_key")
+        sales_with(fact, dim_customer, "customer_key", "customer_name")
         .groupBy("customer_name")
         .agg(_sum_money(F.col("amount"), "total_amount"), F.sum("orders").alias("order_count"))
         .orderBy(F.col("total_amount").desc(), F.col("customer_name").asc_nulls_last())
@@ -337,7 +336,7 @@ def monthly_sales_list_price_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def customer_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star_from(spark, source_dir)
+    s = star_from(spark, source_dir, carried=["customer_name"])
     return customer_totals(s.fact, s.dim_customer)
 
 

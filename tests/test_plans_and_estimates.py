@@ -19,6 +19,7 @@ CARRIED = [
     ("sales_by_region_category", ["category"]),
     ("top_recent_customers", ["customer_id"]),
     ("customer_sales", ["customer_name", "city"]),
+    ("customer_totals", ["customer_name"]),
 ]
 
 
